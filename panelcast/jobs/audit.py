@@ -16,7 +16,7 @@ from panelcast.sources.feed import active_merchants
 def merchant_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, the Student-t interval of the mean with n and with n - 1 degrees of freedom."""
     stats = merchant_volume_stats(common.panel(spark, data_dir))
-    both = stats.withColumn("df_offset", F.explode(F.array(F.lit(0), F.lit(1))).cast("int"))
+    both = stats.withColumn("df_offset", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("df_offset", F.col("df_offset").cast("int"))
     out = mean_interval(both, F.col("df_offset"))
     return out.select("merchant_id", "df_offset", "n", "mean_volume", "std_volume", "ci_low", "ci_high")
 

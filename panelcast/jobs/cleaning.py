@@ -22,7 +22,7 @@ REGISTRY_COLUMNS = ["row_seq", "merchant_id", "created_date", "first_txn_date",
 def repair_negative_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired panel (sequential running-mean repair of negatives), written as a stage table."""
     out = common.repaired(spark, data_dir).select("merchant_id", "period", "volume", "repaired")
-    return write_and_reload(out, common.output_root(spark, "repair_negative_volumes"), "volume_clean")
+    return write_and_reload(out, common.output_root(spark, "repair_negative_volumes", data_dir), "volume_clean")
 
 
 REPAIR_NEGATIVE_VOLUMES_SQL = "WITH " + REPAIRED_CTE + "\nSELECT merchant_id, period, volume, repaired FROM repaired"
@@ -36,7 +36,7 @@ def repair_negatives_from_neighbours(spark: SparkSession, data_dir: str) -> Data
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean registry row per merchant with volume, written as a stage table."""
     out = common.clean(spark, data_dir).select(*reg_ops.CLEAN_REGISTRY_COLUMNS)
-    return write_and_reload(out, common.output_root(spark, "clean_registry"), "registry_clean")
+    return write_and_reload(out, common.output_root(spark, "clean_registry", data_dir), "registry_clean")
 
 
 CLEAN_REGISTRY_SQL = "WITH " + CLEAN_REGISTRY_CTE + "\nSELECT * FROM clean"
@@ -201,7 +201,7 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     out = r.select("row_seq", "merchant_id", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("_v")).select(
         "row_seq", "merchant_id", "_v.rule", "_v.value"
     )
-    return write_and_reload(out, common.output_root(spark, "validate_registry"), "registry_quarantine")
+    return write_and_reload(out, common.output_root(spark, "validate_registry", data_dir), "registry_quarantine")
 
 
 # --------------------------------------------------------------------------------------------
@@ -210,20 +210,20 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate audit of the repaired panel against the clean registry, written as a stage table."""
     out = audit_estimates(common.repaired(spark, data_dir), common.clean(spark, data_dir))
-    return write_and_reload(out, common.output_root(spark, "audit_estimates"), "estimate_audit")
+    return write_and_reload(out, common.output_root(spark, "audit_estimates", data_dir), "estimate_audit")
 
 
 def clean_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning stage; writes the three tables and returns the clean registry."""
     stage: CleanedStage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir),
-                                    common.output_root(spark, "clean_inputs"))
+                                    common.output_root(spark, "clean_inputs", data_dir))
     stage.audit.count()
     return stage.registry
 
 
 def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three cleaning outputs, read them back, and report their shapes as read."""
-    stage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir), common.output_root(spark, "write_stage_tables"))
+    stage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir), common.output_root(spark, "write_stage_tables", data_dir))
     rows = []
     for name, df in [("volume_clean", stage.panel), ("registry_clean", stage.registry), ("estimate_audit", stage.audit)]:
         rows.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(

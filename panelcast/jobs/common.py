@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.registry import clean_registry
@@ -37,5 +40,9 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_registry(registry(spark, data_dir), active_merchants(feed(spark, data_dir), month_end_only=True))
 
 
-def output_root(spark: SparkSession, job: str) -> str:
-    return f"{table_root(spark)}/{job}"
+def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """Stage-table folder of a job; ``data_dir`` keeps outputs of different inputs apart."""
+    if data_dir is None:
+        return f"{table_root(spark)}/{job}"
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return f"{table_root(spark)}/{job}/input-{digest}"

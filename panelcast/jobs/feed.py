@@ -19,7 +19,7 @@ DRAW_SEED = 42
 def ingest_volume_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed with its declared schema, quarantine unusable rows, write the panel."""
     raw = common.feed(spark, data_dir)
-    root = common.output_root(spark, "ingest_volume_feed")
+    root = common.output_root(spark, "ingest_volume_feed", data_dir)
     write_table(quarantined_feed_rows(raw), root, "volume_quarantine")
     panel = volume_panel(raw, month_end_only=True, with_delivery=True)
     return write_and_reload(panel, root, "volume_panel", partition_by=["period"])

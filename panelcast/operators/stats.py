@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -23,42 +21,55 @@ from pyspark.sql import types as T
 # ---------------------------------------------------------------------------------------------
 # Student-t distribution
 # ---------------------------------------------------------------------------------------------
-def t_central_probability(t: np.ndarray, df: np.ndarray) -> np.ndarray:
-    """P(|T| <= t) for integer degrees of freedom (finite series, Abramowitz and Stegun 26.7.3-4)."""
-    t = np.asarray(t, dtype=float)
-    nu = np.asarray(df, dtype=np.int64)
-    theta = np.arctan(t / np.sqrt(nu))
-    s, c, c2 = np.sin(theta), np.cos(theta), np.cos(theta) ** 2
-    odd = nu % 2 == 1
-    term = np.where(odd, c, 1.0)
-    acc = term.copy()
-    for k in range(2, int(nu.max(initial=1)) - 1):
-        use = (k % 2 == nu % 2) & (k <= nu - 2)
-        term = np.where(use, term * c2 * (k - 1) / k, term)
-        acc = np.where(use, acc + term, acc)
-    p_odd = np.where(nu > 1, 2.0 / math.pi * (theta + s * acc), 2.0 / math.pi * theta)
-    return np.where(odd, p_odd, s * acc)
-
-
-def t_critical(df: np.ndarray, confidence: float = 0.95) -> np.ndarray:
-    """Two-sided critical value t with P(|T| <= t) = confidence, by bisection."""
-    df = np.asarray(df, dtype=np.int64)
-    lo, hi = np.zeros(df.shape), np.full(df.shape, 1.0e4)
-    for _ in range(80):
-        mid = (lo + hi) / 2
-        below = t_central_probability(mid, df) < confidence
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-    return (lo + hi) / 2
+def _t_functions():
+    """Student-t helpers, defined in a closure so that Python workers receive them by value."""
+
+    def central_probability(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+        """P(|T| <= t) for integer degrees of freedom (finite series, Abramowitz and Stegun 26.7.3-4)."""
+        t = np.asarray(t, dtype=float)
+        nu = np.asarray(df, dtype=np.int64)
+        theta = np.arctan(t / np.sqrt(nu))
+        s, c, c2 = np.sin(theta), np.cos(theta), np.cos(theta) ** 2
+        odd = nu % 2 == 1
+        term = np.where(odd, c, 1.0)
+        acc = term.copy()
+        for k in range(2, int(nu.max(initial=1)) - 1):
+            use = (k % 2 == nu % 2) & (k <= nu - 2)
+            term = np.where(use, term * c2 * (k - 1) / k, term)
+            acc = np.where(use, acc + term, acc)
+        p_odd = np.where(nu > 1, 2.0 / np.pi * (theta + s * acc), 2.0 / np.pi * theta)
+        return np.where(odd, p_odd, s * acc)
+
+    def critical(df: np.ndarray, confidence: float = 0.95) -> np.ndarray:
+        """Two-sided critical value t with P(|T| <= t) = confidence, by bisection."""
+        df = np.asarray(df, dtype=np.int64)
+        lo, hi = np.zeros(df.shape), np.full(df.shape, 1.0e4)
+        for _ in range(80):
+            mid = (lo + hi) / 2
+            below = central_probability(mid, df) < confidence
+            lo = np.where(below, mid, lo)
+            hi = np.where(below, hi, mid)
+        return (lo + hi) / 2
+
+    return central_probability, critical
+
+
+t_central_probability, t_critical = _t_functions()
 
 
 def t_critical_table(spark, max_df: int, confidence: float = 0.95) -> DataFrame:
     """Columns ``dof`` (1..max_df) and ``t_crit``, computed in tasks."""
 
-    @F.pandas_udf(T.DoubleType())
-    def crit(dof: pd.Series) -> pd.Series:
-        return pd.Series(t_critical(dof.to_numpy(), confidence))
+    def make_udf():
+        _, critical = _t_functions()
+
+        @F.pandas_udf(T.DoubleType())
+        def crit(dof: pd.Series) -> pd.Series:
+            return pd.Series(critical(dof.to_numpy(), confidence))
+
+        return crit
 
+    crit = make_udf()
     n = max(int(max_df), 1)
     return spark.range(1, n + 1, numPartitions=max(1, min(8, n // 64 + 1))).select(
         F.col("id").cast("long").alias("dof"), crit(F.col("id")).alias("t_crit")

@@ -15,12 +15,15 @@ from pyspark.sql import SparkSession
 TABLE_DIR_CONF = "spark.panelcast.tableDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelcast") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelcast",
+                  driver_memory: str = "8g") -> SparkSession:
     """Session with adaptive execution, skew-join splitting and UTC time, for local runs."""
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
