@@ -13,6 +13,8 @@ from panelcast.session import table_root
 from panelcast.sources.feed import active_merchants, volume_panel
 from panelcast.sources.tables import read_input
 
+INPUT_TABLES = ("monthly_volume", "merchant_registry", "tuning_candidates")
+
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "monthly_volume")
@@ -40,9 +42,23 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_registry(registry(spark, data_dir), active_merchants(feed(spark, data_dir), month_end_only=True))
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the input folder's path and its table files' sizes and modification times,
+    so stage outputs are reused only for unchanged inputs."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    for name in INPUT_TABLES:
+        table = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        if fs.exists(table):
+            for status in fs.listStatus(table):
+                parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
-    """Stage-table folder of a job; ``data_dir`` keeps outputs of different inputs apart."""
+    """Stage-table folder of a job; outputs of different (or changed) inputs stay apart."""
     if data_dir is None:
         return f"{table_root(spark)}/{job}"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{table_root(spark)}/{job}/input-{digest}"
+    return f"{table_root(spark)}/{job}/input-{input_fingerprint(spark, data_dir)}"

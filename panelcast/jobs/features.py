@@ -191,6 +191,22 @@ def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(table, root, "model_table")
 
 
+def model_table_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table written for these inputs, built first if it does not exist yet."""
+    root = common.output_root(spark, "features", data_dir)
+    if table_exists(spark, root, "model_table"):
+        return read_table(spark, root, "model_table")
+    return build_model_table(spark, data_dir)
+
+
+def scoring_table_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring table written for these inputs, built first if it does not exist yet."""
+    root = common.output_root(spark, "features", data_dir)
+    if table_exists(spark, root, "scoring_table"):
+        return read_table(spark, root, "scoring_table")
+    return build_scoring_table(spark, data_dir)
+
+
 def build_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """History plus horizon rows with rebuilt lags, reusing the encoders fitted for the model table."""
     root = common.output_root(spark, "features", data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.jobs import common
-from panelcast.jobs.features import build_model_table, build_scoring_table
+from panelcast.jobs.features import model_table_stage, scoring_table_stage
 from panelcast.operators.evaluation import (align_actuals, fold_metrics as monthly_errors, forecasts_wide, in_month,
                                             mean_fold_metrics as mean_errors, naive_forecast, write_back)
 from panelcast.operators.timeseries import lag_columns
@@ -26,7 +26,7 @@ DEFAULT_CANDIDATE = {"learner": "random_forest", "num_trees": 100, "max_depth":
 
 
 def _model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_model_table(spark, data_dir)
+    return model_table_stage(spark, data_dir)
 
 
 def split_at_month(spark: SparkSession, data_dir: str, month: str = "2020-03-01") -> DataFrame:
@@ -86,7 +86,7 @@ def _state_root(spark: SparkSession, job: str, data_dir: str, settings: dict) ->
 
 def formula_forecast_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast = lag_1 + 1 through August-December 2020 under both feedback modes."""
-    table = build_scoring_table(spark, data_dir)
+    table = scoring_table_stage(spark, data_dir)
     out = None
     for mode in ("recursive", "training_only"):
         root = _state_root(spark, "formula_forecast_feedback", data_dir, {"mode": mode, "months": HORIZON_MONTHS})
@@ -98,7 +98,7 @@ def formula_forecast_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive recursive forecasts for August-December 2020, one row per fully forecast merchant."""
-    table = build_scoring_table(spark, data_dir)
+    table = scoring_table_stage(spark, data_dir)
     root = _state_root(spark, "forecast_wide_table", data_dir, {"months": HORIZON_MONTHS})
     res = run_month_loop(table, HORIZON_MONTHS, last_value_plus(0.0), "recursive", root)
     return forecasts_wide(res.predictions, HORIZON_MONTHS)
@@ -178,7 +178,7 @@ def forecast_horizon(spark: SparkSession, data_dir: str, candidate: dict | None
     """Recursive forecasts August-December 2020; writes the filled panel, model and wide table."""
     cand = dict(DEFAULT_CANDIDATE, **(candidate or {}))
     learner = learner_from_candidate(cand)
-    table = build_scoring_table(spark, data_dir)
+    table = scoring_table_stage(spark, data_dir)
     root = _state_root(spark, "forecast_horizon", data_dir, {"candidate": cand, "months": HORIZON_MONTHS})
     res = run_month_loop(table, HORIZON_MONTHS, learner, "recursive", root)
     if res.last_model is not None:

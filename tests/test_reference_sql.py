@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelcast.jobs import audit, cleaning, feed
+from panelcast.jobs import audit, cleaning, features, feed, profiling
 from tests.compare import assert_same, duckdb_result
 
 CASES = [
@@ -28,6 +28,18 @@ CASES = [
     (feed.preview_rows, feed.PREVIEW_ROWS_SQL),
     (feed.extreme_volume_rows, feed.EXTREME_VOLUME_ROWS_SQL),
     (feed.merchants_with_negatives, feed.MERCHANTS_WITH_NEGATIVES_SQL),
+    (profiling.distinct_counts, profiling.DISTINCT_COUNTS_SQL),
+    (profiling.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
+    (profiling.value_counts, profiling.VALUE_COUNTS_SQL),
+    (profiling.version_multiplicity, profiling.VERSION_MULTIPLICITY_SQL),
+    (profiling.repair_comparison, profiling.REPAIR_COMPARISON_SQL),
+    (profiling.series_with_registry_events, profiling.SERIES_WITH_REGISTRY_EVENTS_SQL),
+    (features.created_month_ordinal, features.CREATED_MONTH_ORDINAL_SQL),
+    (features.missing_value_flags, features.MISSING_VALUE_FLAGS_SQL),
+    (features.median_activation_delay, features.MEDIAN_ACTIVATION_DELAY_SQL),
+    (features.collapse_rare_categories, features.COLLAPSE_RARE_CATEGORIES_SQL),
+    (features.volume_lag_features_job, features.VOLUME_LAG_FEATURES_SQL),
+    (features.future_month_rows, features.FUTURE_MONTH_ROWS_SQL),
 ]
 
 
