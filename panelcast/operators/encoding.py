@@ -41,11 +41,10 @@ def raw_delay(created: str = "created_date", first_txn: str = "first_txn_date")
 
 def exact_median(df: DataFrame, col: str) -> tuple[int, float | None]:
     """(count of non-null values, exact median averaging the two middle values)."""
-    n = df.where(F.col(col).isNotNull()).count()
-    if n == 0:
-        return 0, None
     row = exact_percentiles(df, col, [0.5]).first()
-    return n, float(row["value"])
+    if row is None:
+        return 0, None
+    return int(row["n"]), float(row["value"])
 
 
 def impute_negative(col: Column, median: float | None) -> Column:
@@ -61,23 +60,26 @@ def box_cox(x: Column, lam: float | Column) -> Column:
     return F.when(lam_c == 0, F.log(x)).otherwise(F.expm1(lam_c * F.log(x)) / lam_c)
 
 
-def fit_box_cox(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0, points: int = 41, passes: int = 8) -> float | None:
+def fit_box_cox(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0, points: int = 21, passes: int = 6) -> float | None:
     """Maximum-likelihood Box-Cox lambda of ``col`` (already shifted to be positive).
 
     Maximises (lambda - 1) * sum(ln x) - n/2 * ln(var_pop(y_lambda)) over a grid, then narrows
-    the grid around the best point. Each pass is a single aggregate with one variance per grid
-    point. None when a value is 0 or less, or all values are equal.
+    the grid to the best point's neighbours (each pass shrinks the step tenfold). Each pass is a
+    single aggregate with one variance per grid point over a cached ln x column. None when a
+    value is 0 or less, or all values are equal.
     """
     x = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_x"))
-    n, xmin, xmax, sumlog = x.agg(F.count(F.lit(1)), F.min("_x"), F.max("_x"), F.sum(F.log(F.greatest("_x", F.lit(1e-300))))).first()
+    n, xmin, xmax = x.agg(F.count(F.lit(1)), F.min("_x"), F.max("_x")).first()
     if not n or xmin <= 0 or xmin == xmax:
         return None
-    x = x.persist(StorageLevel.MEMORY_AND_DISK)
+    lx = x.select(F.log("_x").alias("_lx")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sumlog = lx.agg(F.sum("_lx")).first()[0]
         best = None
         for i in range(passes):
             grid = np.linspace(lo, hi, points)
-            row = x.agg(*[F.var_pop(box_cox(F.col("_x"), float(lam))) for lam in grid]).first()
+            ys = [F.col("_lx") if lam == 0 else F.expm1(F.lit(float(lam)) * F.col("_lx")) / F.lit(float(lam)) for lam in grid]
+            row = lx.agg(*[F.var_pop(y) for y in ys]).first()
             var = np.array([np.nan if v is None else v for v in row], dtype=float)
             with np.errstate(divide="ignore", invalid="ignore"):
                 llf = (grid - 1) * sumlog - n / 2 * np.log(var)
@@ -92,7 +94,7 @@ def fit_box_cox(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0, poin
             lo, hi = best - step, best + step
         return best
     finally:
-        x.unpersist()
+        lx.unpersist()
 
 
 # ---------------------------------------------------------------------------------------------

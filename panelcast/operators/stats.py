@@ -123,13 +123,15 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
         values, targets, by = values.withColumn("_grp", F.lit(0)), targets.withColumn("_grp", F.lit(0)), ["_grp"]
         return order_statistics(values, targets, by, value, pick_limit).drop("_grp")
     x = values.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    x = x.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
     state = targets.join(sizes, by, "inner").select(
         *by, "_r", F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi"),
         F.lit(0).cast("long").alias("_base"), "_m", F.lit(None).cast("double").alias("_ans"),
     ).where((F.col("_r") >= 0) & (F.col("_r") < F.col("_m")))
-    state = state.checkpoint()
+    largest = sizes.agg(F.max("_m")).first()[0] or 0
+    if largest > pick_limit:
+        x = x.persist(StorageLevel.MEMORY_AND_DISK)
+        state = state.checkpoint()
 
     def in_bracket(df: DataFrame) -> DataFrame:
         return df.where((F.col("_lo").isNull() | (F.col("_x") > F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_x") < F.col("_hi"))))
@@ -138,17 +140,25 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
         return x.join(st, by, "inner")
 
     keys = by + ["_r"]
-    for _ in range(64):
+    for _ in range(64 if largest > pick_limit else 0):
         big = state.where(F.col("_ans").isNull() & (F.col("_m") > pick_limit))
         if big.limit(1).count() == 0:
             break
         grid = [i / _GRID for i in range(_GRID + 1)]
-        inside = in_bracket(join_x(big))
-        sketch = inside.groupBy(*keys).agg(F.percentile_approx("_x", grid, _SKETCH_ACCURACY).alias("_g"))
+        # One sketch per distinct bracket: targets that share a bracket (all of a group's
+        # targets in the first round) share the pass.
+        brackets = big.select(*by, "_lo", "_hi").distinct()
+        inside = in_bracket(x.join(brackets, by, "inner"))
+        sketch = inside.groupBy(*by, "_lo", "_hi").agg(F.percentile_approx("_x", grid, _SKETCH_ACCURACY).alias("_g"))
         pos = (F.col("_r") - F.col("_base") + 0.5) / F.col("_m") * _GRID
         ia = F.greatest(F.floor(pos) - 1, F.lit(0)).cast("int") + 1
         ib = F.least(F.ceil(pos) + 1, F.lit(_GRID)).cast("int") + 1
-        cand = big.join(sketch, keys).select(*big.columns, F.element_at("_g", ia).alias("_a"), F.element_at("_g", ib).alias("_b"))
+        shared = by + ["_lo", "_hi"]
+        sketch = sketch.select(*[F.col(c).alias(f"_s{c}") for c in shared], "_g")
+        cond = F.lit(True)
+        for c in shared:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_s{c}"))
+        cand = big.join(sketch, cond).select(*big.columns, F.element_at("_g", ia).alias("_a"), F.element_at("_g", ib).alias("_b"))
         counted = in_bracket(join_x(cand.select(*keys, "_lo", "_hi", "_a", "_b")))
         counts = counted.groupBy(*keys).agg(
             F.count_if(F.col("_x") < F.col("_a")).alias("_lta"), F.count_if(F.col("_x") <= F.col("_a")).alias("_lea"),
