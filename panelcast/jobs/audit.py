@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.jobs import common
-from panelcast.jobs.sql_views import PANEL_CTE
+from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE
 from panelcast.operators import registry as reg_ops
 from panelcast.operators.stats import exact_percentiles, mean_interval, safe_correlation
 from panelcast.plans.cleaning import audit_estimates, merchant_volume_stats
@@ -65,6 +65,18 @@ def estimate_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return pairs.agg(F.count(F.lit(1)).alias("n_merchants"), safe_correlation("mean_volume", "volume_estimate").alias("correlation"))
 
 
+ESTIMATE_VOLUME_CORRELATION_SQL = "WITH " + PANEL_CTE + "," + CLEAN_REGISTRY_CTE + """,
+pairs AS (
+    SELECT m.mean_volume, c.volume_estimate
+    FROM (SELECT merchant_id, AVG(volume) AS mean_volume FROM panel GROUP BY 1) m JOIN clean c USING (merchant_id)
+    WHERE c.volume_estimate IS NOT NULL
+)
+SELECT COUNT(*) AS n_merchants,
+       CASE WHEN COUNT(*) >= 2 AND STDDEV_SAMP(mean_volume) * STDDEV_SAMP(volume_estimate) > 0
+            THEN COVAR_SAMP(mean_volume, volume_estimate) / (STDDEV_SAMP(mean_volume) * STDDEV_SAMP(volume_estimate)) END AS correlation
+FROM pairs"""
+
+
 def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_estimates(common.repaired(spark, data_dir), common.clean(spark, data_dir))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import merge_persona, month_ordinal, persona_code, size_band_code, state_region, year_month_label
 from panelcast.jobs import common
-from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REPAIRED_CTE
+from panelcast.jobs.sql_views import (CLEAN_REGISTRY_CTE, COLLAPSED_CTE, PERSONA_CODE_SQL, REGION_SQL, REPAIRED_CTE,
+                                      SIZE_BAND_CODE_SQL)
 from panelcast.operators import encoding as enc
 from panelcast.operators import profiling as prof
 from panelcast.operators.encoding import RegistryEncoder, RegistryEncoding
@@ -27,12 +28,20 @@ def encode_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("merchant_id", "size_band", size_band_code(F.col("size_band")).alias("size_band_code"))
 
 
+ENCODE_SIZE_BAND_SQL = "WITH " + CLEAN_REGISTRY_CTE + """
+SELECT merchant_id, size_band, CAST(""" + SIZE_BAND_CODE_SQL + """ AS INTEGER) AS size_band_code FROM clean"""
+
+
 def encode_persona(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persona as cleaned and its fixed code after folding the alias."""
     c = _clean(spark, data_dir)
     return c.select("merchant_id", "persona", persona_code(F.col("persona")).alias("persona_code"))
 
 
+ENCODE_PERSONA_SQL = "WITH " + CLEAN_REGISTRY_CTE + """
+SELECT merchant_id, persona, CAST(""" + PERSONA_CODE_SQL + """ AS INTEGER) AS persona_code FROM clean"""
+
+
 def created_month_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpadded creation year-month label and its month number from February 2012."""
     c = _clean(spark, data_dir)
@@ -64,6 +73,10 @@ def state_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("merchant_id", "state", state_region(F.col("state")).alias("region"))
 
 
+STATE_REGIONS_SQL = "WITH " + CLEAN_REGISTRY_CTE + """
+SELECT merchant_id, state, """ + REGION_SQL + """ AS region FROM clean"""
+
+
 def activation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw days from creation to first transaction, and the delay with negatives set to the median."""
     c = enc.prepared(_clean(spark, data_dir))
@@ -71,6 +84,12 @@ def activation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("merchant_id", "raw_delay", enc.impute_negative(F.col("raw_delay"), median).alias("delay"))
 
 
+ACTIVATION_DELAY_SQL = "WITH " + CLEAN_REGISTRY_CTE + """,
+d AS (SELECT merchant_id, CAST(first_txn_date - created_date AS INTEGER) AS raw_delay FROM clean)
+SELECT merchant_id, raw_delay,
+       CASE WHEN raw_delay < 0 THEN (SELECT MEDIAN(raw_delay) FROM d) ELSE CAST(raw_delay AS DOUBLE) END AS delay FROM d"""
+
+
 def median_activation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of the raw activation delay across merchants."""
     c = enc.prepared(_clean(spark, data_dir))
@@ -136,12 +155,22 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("merchant_id", *[F.col(c).cast("int").alias(c) for c in enc.LABEL_COLUMNS])
 
 
+LABEL_ENCODE_CATEGORIES_SQL = "WITH " + COLLAPSED_CTE + """
+SELECT merchant_id, """ + ", ".join(
+    f"(SELECT code FROM label_dict d WHERE d.column_name = '{c}' AND d.value = collapsed.{c}) AS {c}"
+    for c in ["mcc", "macro_class", "segment", "sub_segment", "document_type", "state", "region"]
+) + " FROM collapsed"
+
+
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column, value, code and merchant count of every label code."""
     encoding, _ = _fit(spark, data_dir)
     return encoding.dictionary.select("column_name", "value", "code", "n_merchants")
 
 
+LABEL_DICTIONARY_SQL = "WITH " + COLLAPSED_CTE + "\nSELECT column_name, value, code, n_merchants FROM label_dict"
+
+
 def encode_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric merchant feature table; fitted state and table are written."""
     root = common.output_root(spark, "encode_registry", data_dir)

@@ -71,6 +71,18 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+COLUMN_RANGES_SQL = """
+SELECT 'monthly_volume' AS table_name, 'period' AS column_name, CAST(MIN(period) AS TIMESTAMP) AS min_value,
+       CAST(MAX(period) AS TIMESTAMP) AS max_value, COUNT(period) AS n_values FROM monthly_volume
+UNION ALL SELECT 'monthly_volume', 'loaded_at', MIN(loaded_at)::TIMESTAMP, MAX(loaded_at)::TIMESTAMP, COUNT(loaded_at) FROM monthly_volume
+UNION ALL SELECT 'merchant_registry', 'created_date', MIN(created_date)::TIMESTAMP, MAX(created_date)::TIMESTAMP, COUNT(created_date)
+FROM merchant_registry
+UNION ALL SELECT 'merchant_registry', 'first_txn_day', MIN(d)::TIMESTAMP, MAX(d)::TIMESTAMP, COUNT(d) FROM (
+    SELECT CASE WHEN regexp_full_match(regexp_replace(trim(first_txn_date), '\\.0$', ''), '[0-9]{8}')
+                THEN TRY_STRPTIME(regexp_replace(trim(first_txn_date), '\\.0$', ''), '%Y%m%d')::DATE END AS d
+    FROM merchant_registry)"""
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of feed volume and declared estimate."""
     long = prof.long_numeric(common.feed(spark, data_dir), "monthly_volume", ["volume"]).unionByName(
@@ -94,6 +106,14 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.describe_categorical(common.registry(spark, data_dir), TEXT_COLUMNS)
 
 
+DESCRIBE_CATEGORICAL_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM merchant_registry WHERE {c} IS NOT NULL" for c in TEXT_COLUMNS
+) + """), c AS (SELECT column_name, value, COUNT(*) AS n FROM v GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) AS rk FROM c)
+SELECT column_name, SUM(n) AS count, COUNT(*) AS n_distinct, MAX(CASE WHEN rk = 1 THEN value END) AS top, MAX(n) AS freq
+FROM r GROUP BY column_name"""
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and share of each value of the registry's categorical columns."""
     return prof.value_counts(common.registry(spark, data_dir), CATEGORICAL_COLUMNS)
@@ -120,6 +140,15 @@ def volume_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.log_histogram(common.panel(spark, data_dir), "volume", 50)
 
 
+VOLUME_LOG_HISTOGRAM_SQL = "WITH " + PANEL_CTE + """,
+l AS (SELECT LOG10(volume) AS x FROM panel WHERE volume > 0),
+b AS (SELECT MIN(x) AS lo, (MAX(x) - MIN(x)) / 50 AS w FROM l),
+c AS (SELECT CASE WHEN w > 0 THEN LEAST(CAST(FLOOR((x - lo) / w) AS INTEGER) + 1, 50) ELSE 1 END AS bin, COUNT(*) AS n
+      FROM l, b GROUP BY 1)
+SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS lower, lo + i * w AS upper, COALESCE(n, 0) AS n
+FROM range(1, 51) t(i) CROSS JOIN b LEFT JOIN c ON c.bin = t.i"""
+
+
 def repair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original beside repaired series for every merchant with a repaired month."""
     rep = common.repaired(spark, data_dir)

@@ -88,3 +88,30 @@ clean AS (
         CASE WHEN nv_ > 1 THEN 1 ELSE 0 END AS has_duplicates
     FROM filled WHERE rk_ = nv_
 )"""
+
+
+PERSONA_CODE_SQL = sql_case_map(
+    sql_case_map("persona", presets.PERSONA_ALIASES, "persona"), presets.PERSONA_CODES, "NULL"
+)
+SIZE_BAND_CODE_SQL = sql_case_map("size_band", presets.SIZE_BAND_CODES, "NULL")
+REGION_SQL = sql_case_map("state", presets.STATE_REGIONS, "state")
+
+# Clean registry with rare values collapsed and the region added.
+COLLAPSED_CTE = CLEAN_REGISTRY_CTE + """,
+collapsed AS (
+    SELECT merchant_id,
+        CASE WHEN COUNT(*) OVER (PARTITION BY mcc) / COUNT(*) OVER () < 0.0005 THEN 'Outro' ELSE mcc END AS mcc,
+        macro_class, segment,
+        CASE WHEN COUNT(*) OVER (PARTITION BY sub_segment) / COUNT(*) OVER () < 0.005 THEN 'Outro' ELSE sub_segment END AS sub_segment,
+        document_type, state, """ + REGION_SQL + """ AS region
+    FROM clean
+),
+labels_long AS (
+    UNPIVOT collapsed ON mcc, macro_class, segment, sub_segment, document_type, state, region
+    INTO NAME column_name VALUE value
+),
+label_dict AS (
+    SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code,
+           n_merchants
+    FROM (SELECT column_name, value, COUNT(*) AS n_merchants FROM labels_long GROUP BY 1, 2)
+)"""

@@ -40,6 +40,16 @@ CASES = [
     (features.collapse_rare_categories, features.COLLAPSE_RARE_CATEGORIES_SQL),
     (features.volume_lag_features_job, features.VOLUME_LAG_FEATURES_SQL),
     (features.future_month_rows, features.FUTURE_MONTH_ROWS_SQL),
+    (features.encode_size_band, features.ENCODE_SIZE_BAND_SQL),
+    (features.encode_persona, features.ENCODE_PERSONA_SQL),
+    (features.state_regions, features.STATE_REGIONS_SQL),
+    (features.activation_delay, features.ACTIVATION_DELAY_SQL),
+    (features.label_encode_categories, features.LABEL_ENCODE_CATEGORIES_SQL),
+    (features.label_dictionary, features.LABEL_DICTIONARY_SQL),
+    (audit.estimate_volume_correlation, audit.ESTIMATE_VOLUME_CORRELATION_SQL),
+    (profiling.describe_categorical, profiling.DESCRIBE_CATEGORICAL_SQL),
+    (profiling.column_ranges, profiling.COLUMN_RANGES_SQL),
+    (profiling.volume_log_histogram, profiling.VOLUME_LOG_HISTOGRAM_SQL),
 ]
 
 
