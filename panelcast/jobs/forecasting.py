@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.jobs import common
+from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REPAIRED_CTE
 from panelcast.jobs.features import model_table_stage, scoring_table_stage
 from panelcast.operators.evaluation import (align_actuals, fold_metrics as monthly_errors, forecasts_wide, in_month,
                                             mean_fold_metrics as mean_errors, naive_forecast, write_back)
@@ -25,6 +26,15 @@ DEFAULT_CANDIDATE = {"learner": "random_forest", "num_trees": 100, "max_depth":
                      "min_rows_per_leaf": None, "random_state": 1}
 
 
+# Model-table rows (repaired panel rows of merchants with a clean registry row) with the lags
+# taken on the whole repaired panel.
+_LAGS = ", ".join(f"LAG(volume, {k}) OVER w AS lag_{k}" for k in range(1, 14))
+MODEL_ROWS_CTE = REPAIRED_CTE + "," + CLEAN_REGISTRY_CTE + """,
+lagged AS (SELECT merchant_id, period, volume, """ + _LAGS + """ FROM repaired
+           WINDOW w AS (PARTITION BY merchant_id ORDER BY period)),
+model AS (SELECT * FROM lagged WHERE merchant_id IN (SELECT merchant_id FROM clean))"""
+
+
 def _model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table_stage(spark, data_dir)
 
@@ -37,6 +47,11 @@ def split_at_month(spark: SparkSession, data_dir: str, month: str = "2020-03-01"
     return t.select("merchant_id", "period", "volume", label.alias("split")).where(F.col("split").isNotNull())
 
 
+SPLIT_AT_MONTH_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT merchant_id, period, volume, CASE WHEN period < DATE '2020-03-01' THEN 'train' ELSE 'score' END AS split
+FROM model WHERE period < DATE '2020-04-01'"""
+
+
 def align_forecasts_actuals(spark: SparkSession, data_dir: str, month: str = "2020-07-31") -> DataFrame:
     """Naive forecasts of the month paired with the repaired actual volumes by merchant."""
     t = _model_table(spark, data_dir).where(in_month(F.col("period"), month))
@@ -45,6 +60,12 @@ def align_forecasts_actuals(spark: SparkSession, data_dir: str, month: str = "20
     return align_actuals(f, actual)
 
 
+ALIGN_FORECASTS_ACTUALS_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT m.merchant_id, m.period, COALESCE(m.lag_1, 0) AS forecast, r.volume AS actual, COALESCE(m.lag_1, 0) - r.volume AS error
+FROM model m JOIN repaired r ON m.merchant_id = r.merchant_id AND m.period = r.period
+WHERE m.period = DATE '2020-07-31'"""
+
+
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per backtest month: rows, MSE and MAE of the naive last-value forecast."""
     t = _model_table(spark, data_dir)
@@ -55,11 +76,22 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_errors(errs)
 
 
+FOLD_METRICS_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT period, COUNT(*) AS n, AVG(POW(COALESCE(lag_1, 0) - volume, 2)) AS mse, AVG(ABS(COALESCE(lag_1, 0) - volume)) AS mae
+FROM model WHERE period BETWEEN DATE '2020-03-01' AND DATE '2020-07-31' GROUP BY period"""
+
+
 def mean_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean over the backtest months of the naive forecast's MAE and MSE."""
     return mean_errors(fold_metrics(spark, data_dir))
 
 
+MEAN_FOLD_METRICS_SQL = "WITH " + MODEL_ROWS_CTE + """,
+f AS (SELECT period, AVG(POW(COALESCE(lag_1, 0) - volume, 2)) AS mse, AVG(ABS(COALESCE(lag_1, 0) - volume)) AS mae
+      FROM model WHERE period BETWEEN DATE '2020-03-01' AND DATE '2020-07-31' GROUP BY period)
+SELECT COUNT(*) AS n_months, AVG(mae) AS mean_mae, AVG(mse) AS mean_mse FROM f"""
+
+
 def write_back_forecasts(spark: SparkSession, data_dir: str, month: str = "2020-07-31") -> DataFrame:
     """The model table's volumes with the month's values replaced by naive forecasts."""
     t = _model_table(spark, data_dir)
@@ -67,6 +99,12 @@ def write_back_forecasts(spark: SparkSession, data_dir: str, month: str = "2020-
     return write_back(t.select("merchant_id", "period", "volume"), f, month)
 
 
+WRITE_BACK_FORECASTS_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT merchant_id, period, CASE WHEN period = DATE '2020-07-31' THEN COALESCE(lag_1, 0) ELSE volume END AS volume,
+       CASE WHEN period = DATE '2020-07-31' THEN 1 ELSE 0 END AS replaced
+FROM model"""
+
+
 def refresh_month_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """July 2020 lags recomputed after June 2020 volumes are replaced by naive forecasts."""
     t = _model_table(spark, data_dir)
@@ -79,6 +117,15 @@ def refresh_month_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(in_month(F.col("period"), july)).select("merchant_id", "period", *lag_columns())
 
 
+REFRESH_MONTH_LAGS_SQL = "WITH " + MODEL_ROWS_CTE + """,
+upd AS (SELECT merchant_id, period, CASE WHEN period = DATE '2020-06-30' THEN COALESCE(lag_1, 0) ELSE volume END AS v FROM model),
+fresh AS (SELECT merchant_id, period, """ + ", ".join(f"LAG(v, {k}) OVER w AS l{k}" for k in range(1, 14)) + """
+          FROM upd WINDOW w AS (PARTITION BY merchant_id ORDER BY period))
+SELECT merchant_id, period, """ + ", ".join(f"l{k} AS lag_{k}" for k in range(1, 13)) + ", " + ", ".join(
+    f"l{k} - l{k + 1} AS diff_{k}" for k in range(1, 13)) + """
+FROM fresh WHERE period = DATE '2020-07-31'"""
+
+
 def _state_root(spark: SparkSession, job: str, data_dir: str, settings: dict) -> str:
     digest = hashlib.sha1(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:12]
     return f"{common.output_root(spark, job, data_dir)}/run-{digest}"
@@ -96,6 +143,21 @@ def formula_forecast_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Each merchant's last history volume (a zero reads as no value, i.e. 0) drives both modes.
+_LAST_VOLUME_CTE = REPAIRED_CTE + "," + CLEAN_REGISTRY_CTE + """,
+last_volume AS (
+    SELECT merchant_id, COALESCE(MAX_BY(volume, period), 0) AS last_v FROM repaired
+    WHERE merchant_id IN (SELECT merchant_id FROM clean) GROUP BY merchant_id
+),
+horizon(k, period) AS (VALUES (1, DATE '2020-08-31'), (2, DATE '2020-09-30'), (3, DATE '2020-10-31'),
+                              (4, DATE '2020-11-30'), (5, DATE '2020-12-31'))"""
+
+FORMULA_FORECAST_FEEDBACK_SQL = "WITH " + _LAST_VOLUME_CTE + """
+SELECT merchant_id, period, 'recursive' AS mode, last_v + k AS forecast FROM last_volume, horizon
+UNION ALL
+SELECT merchant_id, period, 'training_only', CASE WHEN k = 1 THEN last_v + 1 ELSE 1 END FROM last_volume, horizon"""
+
+
 def forecast_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive recursive forecasts for August-December 2020, one row per fully forecast merchant."""
     table = scoring_table_stage(spark, data_dir)
@@ -104,6 +166,11 @@ def forecast_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts_wide(res.predictions, HORIZON_MONTHS)
 
 
+FORECAST_WIDE_TABLE_SQL = "WITH " + _LAST_VOLUME_CTE + """
+SELECT merchant_id, last_v AS m_2020_08, last_v AS m_2020_09, last_v AS m_2020_10, last_v AS m_2020_11,
+       last_v AS m_2020_12 FROM last_volume"""
+
+
 # --------------------------------------------------------------------------------------------
 # Model fits
 # --------------------------------------------------------------------------------------------

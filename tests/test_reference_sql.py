@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelcast.jobs import audit, cleaning, features, feed, profiling
+from panelcast.jobs import audit, cleaning, features, feed, forecasting, profiling
 from tests.compare import assert_same, duckdb_result
 
 CASES = [
@@ -50,6 +50,14 @@ CASES = [
     (profiling.describe_categorical, profiling.DESCRIBE_CATEGORICAL_SQL),
     (profiling.column_ranges, profiling.COLUMN_RANGES_SQL),
     (profiling.volume_log_histogram, profiling.VOLUME_LOG_HISTOGRAM_SQL),
+    (forecasting.split_at_month, forecasting.SPLIT_AT_MONTH_SQL),
+    (forecasting.align_forecasts_actuals, forecasting.ALIGN_FORECASTS_ACTUALS_SQL),
+    (forecasting.fold_metrics, forecasting.FOLD_METRICS_SQL),
+    (forecasting.mean_fold_metrics, forecasting.MEAN_FOLD_METRICS_SQL),
+    (forecasting.write_back_forecasts, forecasting.WRITE_BACK_FORECASTS_SQL),
+    (forecasting.refresh_month_lags, forecasting.REFRESH_MONTH_LAGS_SQL),
+    (forecasting.formula_forecast_feedback, forecasting.FORMULA_FORECAST_FEEDBACK_SQL),
+    (forecasting.forecast_wide_table, forecasting.FORECAST_WIDE_TABLE_SQL),
 ]
 
 
