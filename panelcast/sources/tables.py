@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from panelcast.sources.schemas import INPUT_SCHEMAS
 
 POINTER = "_CURRENT"
+# Headed UTF-8 CSV that keeps surrounding spaces of text values.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,15 +67,24 @@ def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
             raise OSError(f"could not publish {table_dir}")
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of stage table ``name`` under ``root`` and publish it."""
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version of stage table ``name`` under ``root`` and publish it.
+
+    ``fmt`` is ``parquet`` (default) or ``csv`` (headed, UTF-8; nulls stay empty fields and
+    are read back as nulls with :func:`read_table`'s schema).
+    """
     spark = df.sparkSession
     table_dir = f"{root.rstrip('/')}/{name}"
     version = f"v-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir}/{version}")
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(f"{table_dir}/{version}")
+    elif fmt == "parquet":
+        writer.parquet(f"{table_dir}/{version}")
+    else:
+        raise ValueError(f"unsupported stage format {fmt!r}")
     _publish(spark, table_dir, version)
     return f"{table_dir}/{version}"
 
@@ -83,12 +95,14 @@ def current_version_path(spark: SparkSession, root: str, name: str) -> str | Non
     return None if version is None else f"{table_dir}/{version.strip()}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the published version of stage table ``name``."""
     path = current_version_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"stage table {name} has not been written under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.parquet(path)
 
 
