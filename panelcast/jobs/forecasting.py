@@ -254,35 +254,50 @@ def forecast_horizon(spark: SparkSession, data_dir: str, candidate: dict | None
     return write_and_reload(forecasts_wide(res.predictions, HORIZON_MONTHS), root, "forecasts_wide")
 
 
-def search_parameters(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
-    """Backtest every valid candidate and rank them by mean monthly MAE (invalid names not run)."""
-    cands = [r.asDict() for r in common.candidates(spark, data_dir).collect()]
+def rank_candidates(spark: SparkSession, table: DataFrame, candidates: DataFrame, root: str,
+                    parallelism: int = 8, months=BACKTEST_MONTHS) -> DataFrame:
+    """Backtest every candidate with a known learner name and rank by mean monthly MAE.
+
+    Names are checked before any fit; unknown names get valid 0 and null metrics and rank.
+    Each finished candidate is written under ``root`` and skipped when the search reruns.
+    Candidates run concurrently: a tree fit spends much of its time in driver-side split
+    selection, so several fits share the cluster well.
+    """
+    cands = [r.asDict() for r in candidates.collect()]
     valid = [c for c in cands if c["learner"] in LEARNERS]
-    table = _model_table(spark, data_dir)
-    root = _state_root(spark, "search_parameters", data_dir, {"months": BACKTEST_MONTHS})
+    learners = {c["candidate_id"]: learner_from_candidate(c) for c in valid}
 
     def run(c: dict) -> None:
         name = f"candidate_{c['candidate_id']}"
         if table_exists(spark, root, name):
             return
-        metrics = run_backtest(table, learner_from_candidate(c), f"{root}/{name}_state")
+        metrics = run_backtest(table, learners[c["candidate_id"]], f"{root}/{name}_state", months)
         summary = mean_errors(metrics.withColumnRenamed("n_scored", "n")).select(
             F.lit(c["candidate_id"]).cast("long").alias("candidate_id"), "mean_mae", "mean_mse")
         write_table(summary, root, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(run, valid))
-    results = None
-    for c in valid:
-        part = read_table(spark, root, f"candidate_{c['candidate_id']}")
-        results = part if results is None else results.unionByName(part)
     ids = spark.createDataFrame([(c["candidate_id"], int(c["learner"] in LEARNERS)) for c in cands], "candidate_id long, valid int")
-    joined = ids.join(results, "candidate_id", "left") if results is not None else ids.select(
-        "candidate_id", "valid", F.lit(None).cast("double").alias("mean_mae"), F.lit(None).cast("double").alias("mean_mse"))
+    if valid:
+        results = None
+        for c in valid:
+            part = read_table(spark, root, f"candidate_{c['candidate_id']}")
+            results = part if results is None else results.unionByName(part)
+        joined = ids.join(results, "candidate_id", "left")
+    else:
+        joined = ids.select("candidate_id", "valid", F.lit(None).cast("double").alias("mean_mae"),
+                            F.lit(None).cast("double").alias("mean_mse"))
     # One row per candidate: the candidate list is a fixed-size input.
     w = Window.orderBy(F.col("mean_mae").asc(), F.col("candidate_id").asc())
     ranked = joined.where(F.col("valid") == 1).withColumn("rank", F.row_number().over(w).cast("int"))
     unranked = joined.where(F.col("valid") == 0).withColumn("rank", F.lit(None).cast("int"))
-    out = ranked.unionByName(unranked).select("candidate_id", "valid", "mean_mae", "mean_mse", "rank")
-    return write_and_reload(out, root, "search_results")
+    return ranked.unionByName(unranked).select("candidate_id", "valid", "mean_mae", "mean_mse", "rank")
+
 
+def search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every tuning candidate by its walk-forward backtest error; writes the results."""
+    table = _model_table(spark, data_dir)
+    root = _state_root(spark, "search_parameters", data_dir, {"months": BACKTEST_MONTHS})
+    out = rank_candidates(spark, table, common.candidates(spark, data_dir), root)
+    return write_and_reload(out, root, "search_results")

@@ -69,3 +69,23 @@ def test_forest_predictions_ignore_held_out_month(spark):
     assert a == b
     lo, hi = train.agg(F.min("volume"), F.max("volume")).first()
     assert all(lo <= r.prediction <= hi for r in a)
+
+
+def test_rank_candidates(spark, sf_tiny):
+    from panelcast.jobs.features import model_table_stage
+    from panelcast.jobs.forecasting import rank_candidates
+
+    table = model_table_stage(spark, sf_tiny)
+    # Made-up candidate list: two small learners and one misspelled name.
+    cands = spark.createDataFrame(
+        [(1, "random_forest", 3, 3, None, None, 5), (2, "boosted_trees", 3, 2, 0.3, None, 9), (3, "Random_Forest ", 3, 3, None, 1, 7)],
+        "candidate_id long, learner string, num_trees int, max_depth int, learning_rate double, min_rows_per_leaf int, random_state long",
+    )
+    root = f"{checkpoint_base(spark)}/search-test-{uuid.uuid4().hex}"
+    months = month_ends("2020-06-30", 2)
+    got = {r.candidate_id: r for r in rank_candidates(spark, table, cands, root, 2, months).collect()}
+    assert got[3].valid == 0 and got[3].rank is None and got[3].mean_mae is None
+    assert {got[1].rank, got[2].rank} == {1, 2}
+    assert all(got[i].mean_mae >= 0 and got[i].mean_mse >= 0 for i in (1, 2))
+    again = {r.candidate_id: r for r in rank_candidates(spark, table, cands, root, 2, months).collect()}
+    assert again[1].mean_mae == got[1].mean_mae
