@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast import __version__
+
 from panelcast.operators.registry import clean_registry
 from panelcast.plans.cleaning import repaired_panel
 from panelcast.session import table_root
@@ -61,4 +63,4 @@ def output_root(spark: SparkSession, job: str, data_dir: str | None = None) -> s
     """Stage-table folder of a job; outputs of different (or changed) inputs stay apart."""
     if data_dir is None:
         return f"{table_root(spark)}/{job}"
-    return f"{table_root(spark)}/{job}/input-{input_fingerprint(spark, data_dir)}"
+    return f"{table_root(spark)}/{job}/v{__version__}-input-{input_fingerprint(spark, data_dir)}"
