@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import merge_persona, month_ordinal, persona_code, size_band_code, state_region, year_month_label
+from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region, year_month_label
 from panelcast.jobs import common
 from panelcast.jobs.sql_views import (CLEAN_REGISTRY_CTE, COLLAPSED_CTE, PERSONA_CODE_SQL, REGION_SQL, REPAIRED_CTE,
                                       SIZE_BAND_CODE_SQL)
@@ -207,7 +207,7 @@ FROM (SELECT DISTINCT merchant_id FROM repaired), range(5) t(i)"""
 
 def model_table_from_stages(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, RegistryEncoding]:
     """Clean the inputs into stage tables under ``root``, read them back and build the model table."""
-    stage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir), root)
+    stage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir), root, with_audit=False)
     encoding = RegistryEncoder().fit(stage.registry)
     encoding.save(root)
     return model_table(stage.panel, encoding.transform(stage.registry)), encoding

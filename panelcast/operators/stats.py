@@ -2,7 +2,7 @@
 
 * Student-t critical values: Spark SQL has no t quantile. Critical values depend only on the
   degrees of freedom, which are bounded by the number of periods, so a small table of them is
-  built with a vectorised pandas UDF over ``spark.range`` and joined on the degrees of freedom.
+  computed with NumPy and joined on the degrees of freedom.
 * Exact percentiles: Spark's exact ``percentile`` keeps every distinct value of a group in one
   buffer. ``exact_percentiles`` instead narrows each requested order statistic with approximate
   sketches and exact counts until few candidates remain, then picks within a bounded window.
@@ -11,18 +11,16 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 # ---------------------------------------------------------------------------------------------
 # Student-t distribution
 # ---------------------------------------------------------------------------------------------
 def _t_functions():
-    """Student-t helpers, defined in a closure so that Python workers receive them by value."""
+    """Student-t helpers (NumPy only)."""
 
     def central_probability(t: np.ndarray, df: np.ndarray) -> np.ndarray:
         """P(|T| <= t) for integer degrees of freedom (finite series, Abramowitz and Stegun 26.7.3-4)."""
@@ -58,22 +56,15 @@ t_central_probability, t_critical = _t_functions()
 
 
 def t_critical_table(spark, max_df: int, confidence: float = 0.95) -> DataFrame:
-    """Columns ``dof`` (1..max_df) and ``t_crit``, computed in tasks."""
+    """Columns ``dof`` (1..max_df) and ``t_crit``.
 
-    def make_udf():
-        _, critical = _t_functions()
-
-        @F.pandas_udf(T.DoubleType())
-        def crit(dof: pd.Series) -> pd.Series:
-            return pd.Series(critical(dof.to_numpy(), confidence))
-
-        return crit
-
-    crit = make_udf()
+    The table has one row per possible degrees of freedom, bounded by the number of periods a
+    merchant can have, so it is computed once with NumPy and shipped as a small relation.
+    """
     n = max(int(max_df), 1)
-    return spark.range(1, n + 1, numPartitions=max(1, min(8, n // 64 + 1))).select(
-        F.col("id").cast("long").alias("dof"), crit(F.col("id")).alias("t_crit")
-    )
+    dof = np.arange(1, n + 1)
+    crit = t_critical(dof, confidence)
+    return spark.createDataFrame([(int(d), float(c)) for d, c in zip(dof, crit)], "dof long, t_crit double")
 
 
 def mean_interval(stats: DataFrame, df_offset: int | Column = 0, confidence: float = 0.95,

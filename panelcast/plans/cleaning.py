@@ -44,10 +44,10 @@ def audit_estimates(panel: DataFrame, clean: DataFrame, df_offset: int = 0, conf
 class CleanedStage:
     panel: DataFrame
     registry: DataFrame
-    audit: DataFrame
+    audit: DataFrame | None
 
 
-def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = None) -> CleanedStage:
+def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = None, with_audit: bool = True) -> CleanedStage:
     """Repair the panel, reduce the registry to one row per active merchant and audit estimates.
 
     With ``output_root`` each table is written as a stage table (replacing the previous version
@@ -59,7 +59,7 @@ def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = No
     clean = clean_registry(registry, active_merchants(feed, month_end_only=True))
     if output_root:
         clean = write_and_reload(clean, output_root, "registry_clean")
-    audit = audit_estimates(panel, clean)
-    if output_root:
+    audit = audit_estimates(panel, clean) if with_audit else None
+    if output_root and with_audit:
         audit = write_and_reload(audit, output_root, "estimate_audit")
     return CleanedStage(panel, clean, audit)

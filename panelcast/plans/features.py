@@ -9,7 +9,6 @@ merchant features only shuffles the (smaller) merchant side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.operators.encoding import ENCODED_COLUMNS, RegistryEncoder, RegistryEncoding
 from panelcast.operators.timeseries import calendar_parts, future_rows, lag_columns, lag_ladder_exprs, zero_to_null

@@ -10,7 +10,7 @@ import pytest
 from panelcast.jobs import audit, cleaning, features, feed, forecasting, profiling
 from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE, REPAIRED_CTE
 from panelcast.operators.stats import t_critical
-from tests.compare import assert_same, duckdb_result
+from tests.compare import duckdb_result
 
 
 @pytest.fixture(scope="module")
