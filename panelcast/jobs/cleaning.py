@@ -232,3 +232,13 @@ def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def registry_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per validation rule: rows and merchants breaking it, and the commonest offending value."""
+    v = validate_registry(spark, data_dir)
+    top = v.where(F.col("value").isNotNull()).groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n")).groupBy("rule").agg(
+        F.min_by("value", F.struct((-F.col("_n")).alias("k"), F.col("value").alias("v"))).alias("top_value")
+    )
+    counts = v.groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("merchant_id").alias("n_merchants"))
+    return counts.join(top, "rule", "left").select("rule", "n_rows", "n_merchants", "top_value")

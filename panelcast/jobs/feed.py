@@ -160,3 +160,52 @@ def draw_merchants_with_replacement(spark: SparkSession, data_dir: str) -> DataF
     """Five seeded draws of a panel row's merchant, with replacement."""
     pool = common.panel(spark, data_dir).select("merchant_id", "period")
     return draw_with_replacement(pool, "merchant_id", 5, DRAW_SEED, ["period"])
+
+
+def merchant_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: merchants whose last panel month it is (stopped reporting), and their
+    volume that month; the final period of the feed is marked open (nobody has churned yet)."""
+    p = common.panel(spark, data_dir)
+    last = p.groupBy("merchant_id").agg(F.max("period").alias("period"))
+    final = p.agg(F.max("period")).first()[0]
+    leavers = p.join(last, ["merchant_id", "period"], "left_semi").groupBy("period").agg(
+        F.count(F.lit(1)).alias("n_stopped"), from_cents(F.sum(cents(F.col("volume")))).alias("stopped_volume")
+    )
+    periods = p.select("period").distinct()
+    return periods.join(leavers, "period", "left").select(
+        "period",
+        F.coalesce(F.col("n_stopped"), F.lit(0)).cast("long").alias("n_stopped"),
+        F.coalesce(F.col("stopped_volume"), F.lit(0.0)).alias("stopped_volume"),
+        (F.col("period") == F.lit(final)).cast("int").alias("is_open"),
+    )
+
+
+MERCHANT_CHURN_SQL = "WITH " + PANEL_CTE + """,
+last AS (SELECT merchant_id, MAX(period) AS period FROM panel GROUP BY 1),
+leavers AS (SELECT p.period, COUNT(*) AS n_stopped, CAST(SUM(CAST(ROUND(p.volume * 100) AS BIGINT)) AS DOUBLE) / 100 AS v
+            FROM panel p JOIN last l ON p.merchant_id = l.merchant_id AND p.period = l.period GROUP BY 1)
+SELECT d.period, COALESCE(n_stopped, 0) AS n_stopped, COALESCE(v, 0.0) AS stopped_volume,
+       CASE WHEN d.period = (SELECT MAX(period) FROM panel) THEN 1 ELSE 0 END AS is_open
+FROM (SELECT DISTINCT period FROM panel) d LEFT JOIN leavers USING (period)"""
+
+
+def volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: total panel volume, the largest merchant's share, and the share held by
+    merchants at or above the period's (approximate) 99th volume percentile."""
+    p = common.panel(spark, data_dir)
+    stats = p.groupBy("period").agg(
+        from_cents(F.sum(cents(F.col("volume")))).alias("total_volume"),
+        F.max("volume").alias("max_volume"),
+        F.max_by("merchant_id", F.struct("volume", "merchant_id")).alias("top_merchant"),
+        F.percentile_approx("volume", 0.99, 10000).alias("_p99"),
+    )
+    top = p.join(stats.select("period", "_p99"), "period").where(F.col("volume") >= F.col("_p99")).groupBy("period").agg(
+        from_cents(F.sum(cents(F.col("volume")))).alias("_top_volume"), F.count(F.lit(1)).alias("n_top")
+    )
+    def share(c: str):
+        return F.when(F.col("total_volume") != 0, F.col(c) / F.col("total_volume"))
+
+    return stats.join(top, "period", "left").select(
+        "period", "total_volume", "top_merchant", share("max_volume").alias("top_merchant_share"),
+        F.coalesce(F.col("n_top"), F.lit(0)).cast("long").alias("n_top_percentile"), share("_top_volume").alias("top_percentile_share"),
+    )

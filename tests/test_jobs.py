@@ -159,3 +159,21 @@ def test_scoring_table_horizon_rows(spark, data):
     assert per and all(r[1] == 5 for r in per)
     assert st.where("is_future = 1 AND volume <> 0").count() == 0
     assert st.where("lag_1 = 0 OR diff_1 = 0 OR lag_12 = 0").count() == 0
+
+
+def test_volume_concentration(spark, data):
+    panel = duckdb_result("WITH " + PANEL_CTE + " SELECT * FROM panel", data)
+    got = {r.period: r for r in feed.volume_concentration(spark, data).collect()}
+    for period, g in list(panel.groupby("period"))[:10]:
+        r = got[period.date()]
+        total = round(g.volume.sum(), 2)
+        assert r.total_volume == pytest.approx(total, abs=0.01)
+        assert r.top_merchant_share == pytest.approx(g.volume.max() / total)
+        assert 0 < r.n_top_percentile <= max(1, int(0.02 * len(g)) + 2)
+
+
+def test_registry_quarantine_summary(spark, data):
+    v = cleaning.validate_registry(spark, data).toPandas()
+    got = {r.rule: r for r in cleaning.registry_quarantine_summary(spark, data).collect()}
+    for rule, g in v.groupby("rule"):
+        assert got[rule].n_rows == len(g) and got[rule].n_merchants == g.merchant_id.nunique()

@@ -58,6 +58,7 @@ CASES = [
     (forecasting.refresh_month_lags, forecasting.REFRESH_MONTH_LAGS_SQL),
     (forecasting.formula_forecast_feedback, forecasting.FORMULA_FORECAST_FEEDBACK_SQL),
     (forecasting.forecast_wide_table, forecasting.FORECAST_WIDE_TABLE_SQL),
+    (feed.merchant_churn, feed.MERCHANT_CHURN_SQL),
 ]
 
 
