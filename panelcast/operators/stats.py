@@ -1,8 +1,8 @@
 """Statistics as distributed aggregates.
 
-* Student-t critical values: Spark SQL has no t quantile. Critical values depend only on the
-  degrees of freedom, which are bounded by the number of periods, so a small table of them is
-  computed with NumPy and joined on the degrees of freedom.
+* Student-t critical values: Spark SQL has no t quantile. Exact values for up to 400 degrees of
+  freedom (computed once with NumPy) become a constant array in the plan, and an asymptotic
+  expansion covers larger counts, so intervals are a plain column expression.
 * Exact percentiles: Spark's exact ``percentile`` keeps every distinct value of a group in one
   buffer. ``exact_percentiles`` instead narrows each requested order statistic with approximate
   sketches and exact counts until few candidates remain, then picks within a bounded window.
@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -55,16 +58,43 @@ def _t_functions():
 t_central_probability, t_critical = _t_functions()
 
 
-def t_critical_table(spark, max_df: int, confidence: float = 0.95) -> DataFrame:
-    """Columns ``dof`` (1..max_df) and ``t_crit``.
+EXACT_T_DOF = 400
+
+
+@functools.lru_cache(maxsize=8)
+def _exact_t_values(confidence: float) -> tuple[float, ...]:
+    return tuple(float(v) for v in t_critical(np.arange(1, EXACT_T_DOF + 1), confidence))
+
+
+def _normal_quantile(p: float) -> float:
+    lo, hi = -40.0, 40.0
+    for _ in range(200):
+        mid = (lo + hi) / 2
+        if 0.5 * math.erfc(-mid / math.sqrt(2)) < p:
+            lo = mid
+        else:
+            hi = mid
+    return (lo + hi) / 2
+
+
+def t_critical_column(dof: Column, confidence: float = 0.95) -> Column:
+    """Two-sided Student-t critical value for integer degrees of freedom, as a column.
 
-    The table has one row per possible degrees of freedom, bounded by the number of periods a
-    merchant can have, so it is computed once with NumPy and shipped as a small relation.
+    Exact values (finite series) for 1..400 degrees of freedom are a constant array; beyond,
+    the asymptotic expansion in 1/dof (Abramowitz and Stegun 26.7.5) is exact to far below
+    1e-9. Null for degrees of freedom below 1.
     """
-    n = max(int(max_df), 1)
-    dof = np.arange(1, n + 1)
-    crit = t_critical(dof, confidence)
-    return spark.createDataFrame([(int(d), float(c)) for d, c in zip(dof, crit)], "dof long, t_crit double")
+    table = F.array(*[F.lit(v) for v in _exact_t_values(confidence)])
+    z = _normal_quantile(1 - (1 - confidence) / 2)
+    g = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    ]
+    nu = dof.cast("double")
+    asymptotic = F.lit(z) + sum((F.lit(gk) / F.pow(nu, k + 1) for k, gk in enumerate(g)), F.lit(0.0))
+    return F.when(dof < 1, F.lit(None).cast("double")).when(dof <= EXACT_T_DOF, F.element_at(table, dof.cast("int"))).otherwise(asymptotic)
 
 
 def mean_interval(stats: DataFrame, df_offset: int | Column = 0, confidence: float = 0.95,
@@ -73,17 +103,11 @@ def mean_interval(stats: DataFrame, df_offset: int | Column = 0, confidence: flo
 
     Bounds are null when n is 1, s is 0 or null, or the degrees of freedom fall below 1.
     """
-    spark = stats.sparkSession
     offset = df_offset if isinstance(df_offset, Column) else F.lit(df_offset)
-    staged = stats.withColumn("_dof", (F.col(n) - offset).cast("long"))
-    max_dof = staged.agg(F.max("_dof")).first()[0] or 1
-    table = t_critical_table(spark, max_dof, confidence)
-    joined = staged.join(table, staged["_dof"] == table["dof"], "left").drop("dof")
-    ok = (F.col(n) > 1) & F.col(std).isNotNull() & (F.col(std) != 0) & (F.col("_dof") >= 1)
-    half = F.col("t_crit") * F.col(std) / F.sqrt(F.col(n).cast("double"))
-    return joined.withColumn("ci_low", F.when(ok, F.col(mean) - half)).withColumn(
-        "ci_high", F.when(ok, F.col(mean) + half)
-    ).drop("_dof", "t_crit")
+    dof = (F.col(n) - offset).cast("long")
+    ok = (F.col(n) > 1) & F.col(std).isNotNull() & (F.col(std) != 0) & (dof >= 1)
+    half = t_critical_column(dof, confidence) * F.col(std) / F.sqrt(F.col(n).cast("double"))
+    return stats.withColumn("ci_low", F.when(ok, F.col(mean) - half)).withColumn("ci_high", F.when(ok, F.col(mean) + half))
 
 
 def safe_correlation(x: str, y: str) -> Column:
