@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.jobs import common
 from panelcast.jobs.sql_views import PANEL_CTE
+from panelcast.operators.joins import join_small
 from panelcast.operators.sampling import draw_with_replacement
 from panelcast.operators.timeseries import activity_gaps
 from panelcast.sources.feed import FEED_COLUMNS, cents, from_cents, quarantined_feed_rows, volume_panel
@@ -199,7 +200,7 @@ def volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("merchant_id", F.struct("volume", "merchant_id")).alias("top_merchant"),
         F.percentile_approx("volume", 0.99, 10000).alias("_p99"),
     )
-    top = p.join(stats.select("period", "_p99"), "period").where(F.col("volume") >= F.col("_p99")).groupBy("period").agg(
+    top = join_small(p, stats.select("period", "_p99"), "period").where(F.col("volume") >= F.col("_p99")).groupBy("period").agg(
         from_cents(F.sum(cents(F.col("volume")))).alias("_top_volume"), F.count(F.lit(1)).alias("n_top")
     )
     def share(c: str):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import presets
 from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region
+from panelcast.operators.joins import join_small
 from panelcast.operators.stats import exact_percentiles
 from panelcast.sources.tables import read_table, write_table
 
@@ -117,11 +118,11 @@ def collapse_rare(df: DataFrame, frequent: DataFrame, cols: list[str], other: st
     """Values of ``cols`` not in ``frequent`` become ``other``."""
     out = df
     for c in cols:
-        keep = frequent.where(F.col("column_name") == c).select(F.col("value").alias(f"_keep_{c}"))
-        out = out.join(keep, out[c] == keep[f"_keep_{c}"], "left").withColumn(
+        keep = frequent.where(F.col("column_name") == c).select(F.col("value").alias(c), F.lit(1).alias(f"_keep_{c}"))
+        out = join_small(out, keep, c, "left").withColumn(
             c, F.when(F.col(f"_keep_{c}").isNotNull(), F.col(c)).otherwise(F.lit(other))
         ).drop(f"_keep_{c}")
-    return out
+    return out.select(*df.columns)
 
 
 def label_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -136,9 +137,10 @@ def label_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
 def apply_labels(df: DataFrame, dictionary: DataFrame, cols: list[str]) -> DataFrame:
     out = df
     for c in cols:
-        codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.join(codes, out[c] == codes[f"_v_{c}"], "left").withColumn(c, F.col(f"_code_{c}")).drop(f"_v_{c}", f"_code_{c}")
-    return out
+        codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
+        out = join_small(out.withColumn(c, F.col(c).cast("string")), codes, c, "left").withColumn(
+            c, F.col(f"_code_{c}")).drop(f"_code_{c}")
+    return out.select(*df.columns)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.joins import join_small
 from panelcast.operators.stats import exact_percentiles
 
 
@@ -126,7 +127,7 @@ def discrete_histogram(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Unit-width bins per group, the first centred on the group minimum: bin, centre, n."""
     x = df.where(F.col(value).isNotNull())
     lows = x.groupBy(*by).agg(F.min(value).alias("_lo"))
-    binned = x.join(lows, by).select(*by, F.floor(F.col(value) - F.col("_lo") + 0.5).cast("long").alias("bin"), "_lo")
+    binned = join_small(x, lows, by).select(*by, F.floor(F.col(value) - F.col("_lo") + 0.5).cast("long").alias("bin"), "_lo")
     return binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"), F.first("_lo").alias("_lo")).select(
         *by, "bin", (F.col("_lo") + F.col("bin")).cast("double").alias("centre"), "n"
     )

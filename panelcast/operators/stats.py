@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import join_small
+
 
 # ---------------------------------------------------------------------------------------------
 # Student-t distribution
@@ -152,7 +154,8 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
         return df.where((F.col("_lo").isNull() | (F.col("_x") > F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_x") < F.col("_hi"))))
 
     def join_x(st: DataFrame) -> DataFrame:
-        return x.join(st, by, "inner")
+        # Targets are few (groups x requested ranks); broadcast them once their count is checked.
+        return join_small(x, st, by, "inner")
 
     keys = by + ["_r"]
     for _ in range(64 if largest > pick_limit else 0):
@@ -163,7 +166,7 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
         # One sketch per distinct bracket: targets that share a bracket (all of a group's
         # targets in the first round) share the pass.
         brackets = big.select(*by, "_lo", "_hi").distinct()
-        inside = in_bracket(x.join(brackets, by, "inner"))
+        inside = in_bracket(join_small(x, brackets, by, "inner"))
         sketch = inside.groupBy(*by, "_lo", "_hi").agg(F.percentile_approx("_x", grid, _SKETCH_ACCURACY).alias("_g"))
         pos = (F.col("_r") - F.col("_base") + 0.5) / F.col("_m") * _GRID
         ia = F.greatest(F.floor(pos) - 1, F.lit(0)).cast("int") + 1
