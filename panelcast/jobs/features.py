@@ -131,7 +131,7 @@ def activation_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant category codes and sub-segments below their share threshold become 'Outro'."""
     base = enc.prepared(_clean(spark, data_dir))
-    frequent = enc.frequent_values(base, enc.RARE_THRESHOLDS)
+    frequent = enc.frequent_values(base, enc.RARE_THRESHOLDS).checkpoint()
     return enc.collapse_rare(base, frequent, list(enc.RARE_THRESHOLDS)).select("merchant_id", "mcc", "sub_segment")
 
 

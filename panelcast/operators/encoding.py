@@ -119,7 +119,7 @@ def collapse_rare(df: DataFrame, frequent: DataFrame, cols: list[str], other: st
     out = df
     for c in cols:
         keep = frequent.where(F.col("column_name") == c).select(F.col("value").alias(c), F.lit(1).alias(f"_keep_{c}"))
-        out = join_small(out, keep, c, "left").withColumn(
+        out = join_small(out, keep, c, "left", materialize=False).withColumn(
             c, F.when(F.col(f"_keep_{c}").isNotNull(), F.col(c)).otherwise(F.lit(other))
         ).drop(f"_keep_{c}")
     return out.select(*df.columns)
@@ -138,7 +138,7 @@ def apply_labels(df: DataFrame, dictionary: DataFrame, cols: list[str]) -> DataF
     out = df
     for c in cols:
         codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
-        out = join_small(out.withColumn(c, F.col(c).cast("string")), codes, c, "left").withColumn(
+        out = join_small(out.withColumn(c, F.col(c).cast("string")), codes, c, "left", materialize=False).withColumn(
             c, F.col(f"_code_{c}")).drop(f"_code_{c}")
     return out.select(*df.columns)
 

@@ -16,10 +16,11 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """``big.join(small, on, how)`` on key names, broadcasting ``small`` when it has at most
-    ``max_rows`` rows."""
-    small = small.checkpoint(eager=True)
+    ``max_rows`` rows. Pass ``materialize=False`` when ``small`` is already a stored table."""
+    if materialize:
+        small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
