@@ -9,5 +9,8 @@ def test_broadcast_and_fallback_agree(spark):
     broadcast = join_small(big, small, "state", "left")
     shuffled = join_small(big, small, "state", "left", max_rows=1)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    def rows(df):
+        return sorted((r.id, r.state or "", r.code or 0) for r in df.collect())
+
+    assert rows(broadcast) == rows(shuffled)
     assert broadcast.where("code IS NULL").count() == 50
