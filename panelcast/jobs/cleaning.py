@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions import presets
 from panelcast.functions.columns import normalize_state, packed_date_status, parse_packed_date
 from panelcast.jobs import common
-from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REPAIRED_CTE, STATE_CODE_SQL
+from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE, REPAIRED_CTE, STATE_CODE_SQL
 from panelcast.operators import registry as reg_ops
 from panelcast.operators.repair import repair_from_neighbours
 from panelcast.plans.cleaning import CleanedStage, audit_estimates, clean_all
@@ -33,6 +33,21 @@ def repair_negatives_from_neighbours(spark: SparkSession, data_dir: str) -> Data
     return repair_from_neighbours(common.panel(spark, data_dir)).select("merchant_id", "period", "volume", "repaired")
 
 
+REPAIR_NEGATIVES_FROM_NEIGHBOURS_SQL = "WITH " + PANEL_CTE + """,
+nb AS (
+    SELECT *, LAG(volume, 1) OVER w AS p1, LAG(volume, 2) OVER w AS p2, LEAD(volume, 1) OVER w AS n1,
+           LEAD(volume, 2) OVER w AS n2, ROW_NUMBER() OVER w AS rn, COUNT(*) OVER (PARTITION BY merchant_id) AS cnt
+    FROM panel WINDOW w AS (PARTITION BY merchant_id ORDER BY period)
+)
+SELECT merchant_id, period,
+    CASE WHEN volume < 0 AND rn > 1 AND rn < cnt THEN (p1 + n1) / 2
+         WHEN volume < 0 AND rn = 1 AND cnt >= 3 THEN (n1 + n2) / 2
+         WHEN volume < 0 AND rn = cnt AND cnt >= 3 THEN (p1 + p2) / 2
+         ELSE volume END AS volume,
+    CASE WHEN volume < 0 AND cnt >= 3 THEN 1 ELSE 0 END AS repaired
+FROM nb"""
+
+
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean registry row per merchant with volume, written as a stage table."""
     out = common.clean(spark, data_dir).select(*reg_ops.CLEAN_REGISTRY_COLUMNS)

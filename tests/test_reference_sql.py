@@ -7,6 +7,7 @@ from tests.compare import assert_same, duckdb_result
 
 CASES = [
     (cleaning.repair_negative_volumes, cleaning.REPAIR_NEGATIVE_VOLUMES_SQL),
+    (cleaning.repair_negatives_from_neighbours, cleaning.REPAIR_NEGATIVES_FROM_NEIGHBOURS_SQL),
     (cleaning.clean_registry, cleaning.CLEAN_REGISTRY_SQL),
     (cleaning.forward_fill_registry, cleaning.FORWARD_FILL_REGISTRY_SQL),
     (cleaning.latest_registry_version, cleaning.LATEST_REGISTRY_VERSION_SQL),
