@@ -219,6 +219,30 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(out, common.output_root(spark, "validate_registry", data_dir), "registry_quarantine")
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+VALIDATE_REGISTRY_SQL = """
+WITH r AS (SELECT *, regexp_replace(trim(first_txn_date), '\\.0$', '') AS t FROM merchant_registry)
+SELECT row_seq, merchant_id, 'created_null' AS rule, CAST(NULL AS VARCHAR) AS value FROM r WHERE created_date IS NULL
+UNION ALL SELECT row_seq, merchant_id, 'created_placeholder', CAST(created_date AS VARCHAR) FROM r
+    WHERE created_date = DATE '1990-01-01'
+UNION ALL SELECT row_seq, merchant_id, 'first_txn_null', NULL FROM r WHERE first_txn_date IS NULL
+UNION ALL SELECT row_seq, merchant_id, 'first_txn_unknown', first_txn_date FROM r WHERE t = '0'
+UNION ALL SELECT row_seq, merchant_id, 'first_txn_invalid', first_txn_date FROM r
+    WHERE t <> '0' AND NOT (regexp_full_match(t, '[0-9]{8}') AND TRY_STRPTIME(t, '%Y%m%d') IS NOT NULL)
+UNION ALL SELECT row_seq, merchant_id, 'state_null', NULL FROM r WHERE state IS NULL
+UNION ALL SELECT row_seq, merchant_id, 'state_unknown', state FROM r
+    WHERE state NOT IN (""" + _sql_list(list(presets.STATE_CODES) + list(presets.STATE_ALIASES)) + """)
+UNION ALL SELECT row_seq, merchant_id, 'size_band_unknown', size_band FROM r
+    WHERE size_band IS NULL OR size_band NOT IN (""" + _sql_list(presets.SIZE_BAND_CODES) + """)
+UNION ALL SELECT row_seq, merchant_id, 'persona_unknown', persona FROM r
+    WHERE persona IS NULL OR persona NOT IN (""" + _sql_list(list(presets.PERSONA_CODES) + list(presets.PERSONA_ALIASES)) + """)
+UNION ALL SELECT row_seq, merchant_id, 'estimate_invalid', CAST(volume_estimate AS VARCHAR) FROM r
+    WHERE volume_estimate IS NULL OR volume_estimate < 0"""
+
+
 # --------------------------------------------------------------------------------------------
 # Estimate audit
 # --------------------------------------------------------------------------------------------

@@ -18,6 +18,7 @@ CASES = [
     (cleaning.normalize_states, cleaning.NORMALIZE_STATES_SQL),
     (cleaning.sentinel_created_rows, cleaning.SENTINEL_CREATED_ROWS_SQL),
     (cleaning.repeated_registry_rows, cleaning.REPEATED_REGISTRY_ROWS_SQL),
+    (cleaning.validate_registry, cleaning.VALIDATE_REGISTRY_SQL),
     (audit.merchant_mean_volume, audit.MERCHANT_MEAN_VOLUME_SQL),
     (audit.merchant_volume_totals, audit.MERCHANT_VOLUME_TOTALS_SQL),
     (audit.negative_volume_rows, audit.NEGATIVE_VOLUME_ROWS_SQL),
