@@ -44,3 +44,22 @@ def test_rewrite_replaces_and_failed_write_keeps_previous(spark):
     with pytest.raises(Exception):
         write_table(failing, root, "t")
     assert sorted(r.a for r in read_table(spark, root, "t").collect()) == [2, 3]
+
+
+def test_read_csv_typed_drops_written_index(spark):
+    import os
+
+    folder = f"{checkpoint_base(spark)}/csv-test-{uuid.uuid4().hex}".replace("file:", "")
+    os.makedirs(folder)
+    # Made-up stage file with a leading unnamed index column, as pandas writes it.
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write(",merchant_id,period,volume\n0,7,2020-01-31,1.5\n1,8,2020-02-29,\n")
+    from pyspark.sql import types as T
+
+    from panelcast.sources.tables import read_csv_typed
+
+    schema = T.StructType([T.StructField("_c0", T.LongType()), T.StructField("merchant_id", T.LongType()),
+                           T.StructField("period", T.DateType()), T.StructField("volume", T.DoubleType())])
+    df = read_csv_typed(spark, folder, schema)
+    assert df.columns == ["merchant_id", "period", "volume"]
+    assert sorted(df.collect()) == [(7, dt.date(2020, 1, 31), 1.5), (8, dt.date(2020, 2, 29), None)]
