@@ -33,6 +33,8 @@ BANDS, BAND_REGISTERS = 36, 5
 REGISTERS = BANDS * BAND_REGISTERS
 # Five standard deviations of the estimate: a true link falls below with a chance of about 3e-7.
 ESTIMATE_MARGIN = 5 * np.sqrt(0.16 / REGISTERS)
+# Buckets up to this size pair their members in a join, larger ones are compared tile by tile.
+SMALL_BUCKET, TILE = 16, 512
 
 _random = np.random.default_rng(7)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -128,6 +130,51 @@ def _estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
     return pd.Series(estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)))
 
 
+def _link_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join the components of large buckets.
+
+    A bucket is dealt into tiles of about ``TILE`` members and every two tiles meet in a group of their
+    own, with their texts. A group returns only links that join two parts, fewer than it has members, so
+    neither the rows made nor the members gathered in one task follow the square of the bucket. Members
+    that also share an earlier band were compared there.
+    """
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(len(group), BANDS, BAND_REGISTERS)
+        flat = sketches.reshape(len(group), REGISTERS)
+        sets = [shingle_sets([t.encode("utf-8", "surrogatepass")], words)[0] for t in group["text"]]
+        size = np.array([len(s) for s in sets])
+        ids = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], size.cumsum()[:-1])
+        marked = np.zeros(size.sum(), dtype=np.int64)
+        tile, own, part = group["tile"].to_numpy(), group["class_id"].to_numpy(), group["root"].to_numpy().copy()
+        apart, band = group["i"].iat[0] != group["j"].iat[0], group["band"].iat[0]
+        place, found = np.arange(len(group)), []
+        for k in range(len(group)):
+            facing = np.flatnonzero((part != part[k]) & ((tile > tile[k]) if apart else (place > k)))
+            facing = facing[(flat[facing] == flat[k]).mean(axis=1) >= percent / 100 - 2 * ESTIMATE_MARGIN]
+            facing = facing[~(sketches[facing, :band] == sketches[k, :band]).all(axis=2).any(axis=1)]
+            if len(facing):
+                guess = estimate_similarity(flat[facing], np.broadcast_to(flat[k], (len(facing), REGISTERS)),
+                                            size[facing].astype(float), np.full(len(facing), float(size[k])))
+                facing = facing[guess >= percent / 100 - ESTIMATE_MARGIN]
+            if len(facing):
+                marked[ids[k]] = 1
+                common = np.add.reduceat(marked[np.concatenate([ids[m] for m in facing])],
+                                         np.concatenate([[0], size[facing].cumsum()[:-1]]))
+                marked[ids[k]] = 0
+                for m in facing[100 * common >= percent * (size[facing] + size[k] - common)]:
+                    if part[m] != part[k]:
+                        part[part == part[m]] = part[k]
+                        found.append((own[k], own[m]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64("class_id"), tiles).cast("int"))
+    met = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+           .select("bucket", "band", "class_id", "root", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+           .join(classes.select("class_id", "registers"), "class_id").join(texts.select("class_id", "text"), "class_id"))
+    return met.groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the class ``pairs`` (a, b) whose full sets are similar enough."""
     def confirm(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,7 +235,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     classes = store(first, "classes")
     slices = F.array(*[F.xxhash64(F.lit(k), F.expr(f"substring(registers, {2 * BAND_REGISTERS * k + 1}, {2 * BAND_REGISTERS})"))
                        for k in range(BANDS)])
-    members = classes.select("class_id", F.explode(slices).alias("bucket"))
+    members = classes.select("class_id", F.posexplode(slices).alias("band", "bucket"))
     leaders = (members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("class_id", "bucket"), F.col("class_id").alias("leader"))).alias("first"),
         F.count("*").alias("n")).where("n > 1").select("bucket", "n", "first.leader"))
@@ -224,13 +271,15 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     # Buckets of three and more that still hold several components: compare across these, not within.
     parts = (buckets.where("n > 2").join(roots, F.col("class_id") == F.col("node"), "left")
-             .select("bucket", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
+             .select("bucket", "band", "n", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
     mixed = parts.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     parts = store(parts.join(mixed.select("bucket"), "bucket"), "parts")
     followers = parts.where("class_id <> leader")
-    others = followers.select("bucket", F.col("class_id").alias("b"), F.col("root").alias("root_b"))
-    unled = followers.join(others, "bucket").where("root < root_b").select(F.col("class_id").alias("a"), "b")
-    more = confirmed(promising(unled), "links-3")
+    few = followers.where(F.col("n") <= SMALL_BUCKET)
+    others = few.select("bucket", F.col("class_id").alias("b"), F.col("root").alias("root_b"))
+    unled = promising(few.join(others, "bucket").where("root < root_b").select(F.col("class_id").alias("a"), "b"))
+    crowd = _link_tiles(followers.where(F.col("n") > SMALL_BUCKET), classes, texts, words, percent)
+    more = store(confirmed(unled, "links-3").unionByName(crowd), "links-4")
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 

@@ -74,3 +74,19 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted((tuple(r) for r in nc.near_copy_groups(docs).collect()), key=str)
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (7, 0, 7, True), (None, 1, 1, False), (None, 1, None, True)]
     assert nc.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(nc, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(nc, "TILE", 4)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):  # made-up copies whose similarity to each other lies on both sides of the threshold
+        copy = list(base)
+        for _ in range(rng.randint(2, 6)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in nc.near_copy_groups(docs, words=4).collect()}
+    assert got == brute_force(rows, 4, 80)
