@@ -48,20 +48,20 @@ def persona_code(col: Column) -> Column:
     return lookup(merge_persona(col), presets.PERSONA_CODES).cast("int")
 
 
-def _packed_text(col: Column) -> Column:
+def packed_text(col: Column) -> Column:
     """Packed day text with surrounding white space and one trailing '.0' removed."""
-    return F.regexp_replace(F.trim(col), r"\.0$", "")
+    return F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"\.0$", "")
 
 
 def parse_packed_date(col: Column) -> Column:
-    """Text ``YYYYMMDD`` (optionally ``YYYYMMDD.0``, padded with spaces) to a date; else null."""
-    text = _packed_text(col)
+    """Text ``YYYYMMDD`` (optionally ``YYYYMMDD.0``, padded with white space) to a date; else null."""
+    text = packed_text(col)
     return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def packed_date_status(col: Column) -> Column:
     """'ok', 'unknown' (the text is '0'), 'null' or 'invalid'."""
-    text = _packed_text(col)
+    text = packed_text(col)
     return (
         F.when(col.isNull(), F.lit("null"))
         .when(text == "0", F.lit("unknown"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import presets
-from panelcast.functions.columns import normalize_state, packed_date_status, parse_packed_date
+from panelcast.functions.columns import normalize_state, packed_date_status, packed_text, parse_packed_date
 from panelcast.jobs import common
 from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE, REPAIRED_CTE, STATE_CODE_SQL
 from panelcast.operators import registry as reg_ops
@@ -196,7 +196,7 @@ WHERE n_versions > 1"""
 def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registry row and broken domain rule; written as a quarantine table."""
     r = common.registry(spark, data_dir)
-    t = F.regexp_replace(F.trim(F.col("first_txn_date")), r"\.0$", "")
+    t = packed_text(F.col("first_txn_date"))
     known_states = list(presets.STATE_CODES) + list(presets.STATE_ALIASES)
     personas = list(presets.PERSONA_CODES) + list(presets.PERSONA_ALIASES)
     placeholder = F.lit(presets.CREATED_PLACEHOLDER).cast("date")

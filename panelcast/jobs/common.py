@@ -54,8 +54,11 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     for name in INPUT_TABLES:
         table = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
         if fs.exists(table):
-            for status in fs.listStatus(table):
-                parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+            files, found = fs.listFiles(table, True), []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+            parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 

@@ -12,9 +12,11 @@ from panelcast.jobs.sql_views import (CLEAN_REGISTRY_CTE, COLLAPSED_CTE, PERSONA
 from panelcast.operators import encoding as enc
 from panelcast.operators import profiling as prof
 from panelcast.operators.encoding import RegistryEncoder, RegistryEncoding
+from panelcast.operators.repair import repair_negatives
 from panelcast.operators.timeseries import future_rows, volume_lag_features
 from panelcast.plans.cleaning import clean_all
 from panelcast.plans.features import HORIZON, HORIZON_START, model_table, scoring_table
+from panelcast.session import checkpointed
 from panelcast.sources.tables import read_table, table_exists, write_and_reload
 
 
@@ -131,7 +133,7 @@ def activation_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant category codes and sub-segments below their share threshold become 'Outro'."""
     base = enc.prepared(_clean(spark, data_dir))
-    frequent = enc.frequent_values(base, enc.RARE_THRESHOLDS).checkpoint()
+    frequent = checkpointed(enc.frequent_values(base, enc.RARE_THRESHOLDS))
     return enc.collapse_rare(base, frequent, list(enc.RARE_THRESHOLDS)).select("merchant_id", "mcc", "sub_segment")
 
 
@@ -228,6 +230,22 @@ def model_table_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_table(spark, data_dir)
 
 
+def model_table_before(spark: SparkSession, data_dir: str, month_start: str) -> DataFrame:
+    """The model table with every row before ``month_start`` free of later volumes.
+
+    Negative volumes of earlier months are repaired from these months alone and their lags are rebuilt.
+    Rows from ``month_start`` on keep their volumes, which only serve to score forecasts.
+    """
+    known = model_table_stage(spark, data_dir)
+    root = common.output_root(spark, "features", data_dir)
+    start = F.lit(month_start).cast("date")
+    panel = common.panel(spark, data_dir).select("merchant_id", "period", "volume")
+    earlier = repair_negatives(panel.where(F.col("period") < start)).drop("repaired")
+    later = read_table(spark, root, "volume_clean").where(F.col("period") >= start).select(*earlier.columns)
+    encoded = RegistryEncoding.load(spark, root).transform(read_table(spark, root, "registry_clean"))
+    return model_table(earlier.unionByName(later), encoded).select(*known.columns)
+
+
 def scoring_table_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring table written for these inputs, built first if it does not exist yet."""
     root = common.output_root(spark, "features", data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.jobs import common
 from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REPAIRED_CTE
-from panelcast.jobs.features import model_table_stage, scoring_table_stage
+from panelcast.jobs.features import model_table_before, model_table_stage, scoring_table_stage
 from panelcast.operators.evaluation import (align_actuals, fold_metrics as monthly_errors, forecasts_wide, in_month,
                                             mean_fold_metrics as mean_errors, naive_forecast, write_back)
 from panelcast.operators.timeseries import lag_columns
@@ -177,7 +177,7 @@ SELECT merchant_id, last_v AS m_2020_08, last_v AS m_2020_09, last_v AS m_2020_1
 def fit_random_forest(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
     """Random forest on months before July 2020, predicting every July 2020 model-table row."""
     cand = dict(DEFAULT_CANDIDATE, **(candidate or {}))
-    t = _model_table(spark, data_dir)
+    t = model_table_before(spark, data_dir, "2020-07-01")
     july = "2020-07-31"
     train = t.where(F.col("period") < F.lit("2020-07-01").cast("date"))
     learner = learner_from_candidate(cand)
@@ -191,7 +191,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
     """Boosted trees with per-round training/validation loss; refit with the best round count."""
     cand = dict({"learner": "boosted_trees", "num_trees": 100, "max_depth": 5, "learning_rate": 0.1,
                  "min_rows_per_leaf": None, "random_state": 1}, **(candidate or {}))
-    t = _model_table(spark, data_dir)
+    t = model_table_before(spark, data_dir, "2020-07-01")
     train = t.where(F.col("period") < F.lit("2020-06-01").cast("date"))
     valid = t.where(in_month(F.col("period"), "2020-06-30"))
     learner = learner_from_candidate(cand)
@@ -211,7 +211,7 @@ def fit_categorical_boosting(spark: SparkSession, data_dir: str, candidate: dict
     """Boosting over target-encoded categorical columns, with early stopping; predicts July 2020."""
     cand = dict({"learner": "categorical_boosting", "num_trees": 100, "max_depth": 6, "learning_rate": 0.1,
                  "min_rows_per_leaf": None, "random_state": 1}, **(candidate or {}))
-    t = _model_table(spark, data_dir)
+    t = model_table_before(spark, data_dir, "2020-07-01")
     train = t.where(F.col("period") < F.lit("2020-07-01").cast("date"))
     model = learner_from_candidate(cand).fit(train)
     model.save(common.output_root(spark, "fit_categorical_boosting", data_dir) + "/model")
@@ -235,7 +235,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, candidate: dict | Non
     """Walk-forward backtest March-July 2020 with one candidate; writes the fold metrics."""
     cand = dict(DEFAULT_CANDIDATE, **(candidate or {}))
     learner = learner_from_candidate(cand)
-    table = _model_table(spark, data_dir)
+    table = model_table_before(spark, data_dir, "2020-03-01")
     root = _state_root(spark, "backtest_forecasts", data_dir, {"candidate": cand, "months": BACKTEST_MONTHS})
     metrics = run_backtest(table, learner, root)
     return write_and_reload(metrics, root, "fold_metrics")
@@ -248,8 +248,6 @@ def forecast_horizon(spark: SparkSession, data_dir: str, candidate: dict | None
     table = scoring_table_stage(spark, data_dir)
     root = _state_root(spark, "forecast_horizon", data_dir, {"candidate": cand, "months": HORIZON_MONTHS})
     res = run_month_loop(table, HORIZON_MONTHS, learner, "recursive", root)
-    if res.last_model is not None:
-        res.last_model.save(root + "/last_model")
     write_table(res.horizon, root, "filled_panel", partition_by=["period"])
     return write_and_reload(forecasts_wide(res.predictions, HORIZON_MONTHS), root, "forecasts_wide")
 
@@ -297,7 +295,7 @@ def rank_candidates(spark: SparkSession, table: DataFrame, candidates: DataFrame
 
 def search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every tuning candidate by its walk-forward backtest error; writes the results."""
-    table = _model_table(spark, data_dir)
+    table = model_table_before(spark, data_dir, "2020-03-01")
     root = _state_root(spark, "search_parameters", data_dir, {"months": BACKTEST_MONTHS})
     out = rank_candidates(spark, table, common.candidates(spark, data_dir), root)
     return write_and_reload(out, root, "search_results")

@@ -18,6 +18,7 @@ from panelcast.functions import presets
 from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region
 from panelcast.operators.joins import join_small
 from panelcast.operators.stats import exact_percentiles
+from panelcast.session import checkpointed
 from panelcast.sources.tables import read_table, write_table
 
 RARE_THRESHOLDS = {"mcc": 0.0005, "sub_segment": 0.005}
@@ -77,7 +78,8 @@ def fit_box_cox(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0, poin
     try:
         sumlog = lx.agg(F.sum("_lx")).first()[0]
         best = None
-        for i in range(passes):
+        narrowed = 0
+        while narrowed < passes:
             grid = np.linspace(lo, hi, points)
             ys = [F.col("_lx") if lam == 0 else F.expm1(F.lit(float(lam)) * F.col("_lx")) / F.lit(float(lam)) for lam in grid]
             row = lx.agg(*[F.var_pop(y) for y in ys]).first()
@@ -88,11 +90,12 @@ def fit_box_cox(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0, poin
             j = int(np.argmax(llf))
             best = float(grid[j])
             step = grid[1] - grid[0]
-            if i == 0 and j in (0, points - 1):
+            if j in (0, points - 1) and np.isfinite(llf[j]) and not narrowed:  # the best point may lie outside
                 width = hi - lo
                 lo, hi = (lo - width, lo + step) if j == 0 else (hi - step, hi + width)
                 continue
             lo, hi = best - step, best + step
+            narrowed += 1
         return best
     finally:
         lx.unpersist()
@@ -224,8 +227,8 @@ class RegistryEncoder:
         _, median = exact_median(base, "raw_delay")
         delay = base.select(impute_negative(F.col("raw_delay"), median).alias("d"))
         lam = fit_box_cox(delay.select((F.col("d") + F.lit(BOX_COX_SHIFT)).alias("x")), "x")
-        frequent = frequent_values(base, self.rare_thresholds).checkpoint()
+        frequent = checkpointed(frequent_values(base, self.rare_thresholds))
         collapsed = collapse_rare(base, frequent, list(self.rare_thresholds))
-        dictionary = label_dictionary(collapsed, LABEL_COLUMNS).checkpoint()
+        dictionary = checkpointed(label_dictionary(collapsed, LABEL_COLUMNS))
         base.unpersist()
         return RegistryEncoding(median, lam, frequent, dictionary, tuple(self.rare_thresholds))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import checkpointed
+
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -20,7 +22,7 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str =
     """``big.join(small, on, how)`` on key names, broadcasting ``small`` when it has at most
     ``max_rows`` rows. Pass ``materialize=False`` when ``small`` is already a stored table."""
     if materialize:
-        small = small.checkpoint(eager=True)
+        small = checkpointed(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -51,7 +51,9 @@ def column_ranges(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     """Earliest and latest non-null value of date/time columns, as timestamps, with counts."""
     aggs = []
     for c in cols:
-        ts = F.col(c).cast("timestamp")
+        # Dates stand for midnight UTC in every session time zone.
+        is_date = dict(df.dtypes)[c] == "date"
+        ts = F.timestamp_seconds(F.unix_date(F.col(c)).cast("long") * 86400) if is_date else F.col(c).cast("timestamp")
         aggs += [F.min(ts).alias(f"{c}__min"), F.max(ts).alias(f"{c}__max"), F.count(F.col(c)).alias(f"{c}__n")]
     row = df.agg(*aggs)
     return row.select(

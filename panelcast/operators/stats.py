@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_small
+from panelcast.session import checkpointed
 
 
 # ---------------------------------------------------------------------------------------------
@@ -148,7 +149,7 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
     largest = sizes.agg(F.max("_m")).first()[0] or 0
     if largest > pick_limit:
         x = x.persist(StorageLevel.MEMORY_AND_DISK)
-        state = state.checkpoint()
+        state = checkpointed(state)
 
     def in_bracket(df: DataFrame) -> DataFrame:
         return df.where((F.col("_lo").isNull() | (F.col("_x") > F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_x") < F.col("_hi"))))
@@ -158,7 +159,7 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
         return join_small(x, st, by, "inner")
 
     keys = by + ["_r"]
-    for _ in range(64 if largest > pick_limit else 0):
+    while largest > pick_limit:
         big = state.where(F.col("_ans").isNull() & (F.col("_m") > pick_limit))
         if big.limit(1).count() == 0:
             break
@@ -199,7 +200,7 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
             F.when(found_a, F.col("_a")).when(found_b, F.col("_b")).alias("_ans"),
         )
         rest = state.join(big.select(*keys), keys, "left_anti")
-        state = rest.unionByName(updated).checkpoint()
+        state = checkpointed(rest.unionByName(updated))
 
     done = state.where(F.col("_ans").isNotNull()).select(*keys, F.col("_ans").alias("_v"))
     small = state.where(F.col("_ans").isNull())

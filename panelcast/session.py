@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TABLE_DIR_CONF = "spark.panelcast.tableDir"
 
@@ -60,6 +60,12 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, which is set up first if need be."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_root(spark: SparkSession) -> str:
     """Folder for stage tables: ``spark.panelcast.tableDir`` if set, else under the checkpoint folder."""
     configured = spark.conf.get(TABLE_DIR_CONF, None)

@@ -51,7 +51,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point ``table_dir`` at ``version`` by writing a new pointer file and renaming it into place."""
+    """Point ``table_dir`` at ``version`` by renaming a new pointer file over the old one, in one step."""
     fs, _, jvm = _fs(spark, table_dir)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
@@ -60,11 +60,11 @@ def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
     finally:
         out.close()
     final = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if not fs.rename(tmp, final):
-        # Filesystems whose rename does not replace: swap in two steps (readers retry on a gap).
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish {table_dir}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(final), options)
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:

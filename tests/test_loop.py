@@ -89,3 +89,15 @@ def test_rank_candidates(spark, sf_tiny):
     assert all(got[i].mean_mae >= 0 and got[i].mean_mse >= 0 for i in (1, 2))
     again = {r.candidate_id: r for r in rank_candidates(spark, table, cands, root, 2, months).collect()}
     assert again[1].mean_mae == got[1].mean_mae
+
+
+def test_later_volumes_do_not_reach_training_rows(spark, sf_tiny, tmp_path):
+    from panelcast.jobs.features import model_table_before
+
+    feed = spark.read.parquet(f"{sf_tiny}/monthly_volume.parquet")
+    changed = feed.withColumn("volume", F.when(F.col("period") >= "2020-07-01", F.col("volume") + 1000).otherwise(F.col("volume")))
+    changed.write.parquet(f"{tmp_path}/monthly_volume.parquet")
+    for name in ("merchant_registry", "tuning_candidates"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    one, two = (model_table_before(spark, d, "2020-07-01").where("period < '2020-07-01'") for d in (sf_tiny, str(tmp_path)))
+    assert one.count() > 0 and one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
