@@ -10,6 +10,7 @@ the lattice falls apart into words and each distinct word is filtered once per b
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,6 +59,9 @@ class PieceLattice:
                 ends[node] = i
         self.edges = np.array(sorted(nodes), dtype=np.int64)
         self.targets = np.array([nodes[k] for k in self.edges.tolist()], dtype=np.int32)
+        self.root = np.zeros(0x110001, dtype=np.int32)  # nodes of first characters; 0 for none
+        first = self.edges < 1 << 22
+        self.root[self.edges[first]] = self.targets[first]
         self.piece_at = np.full(len(nodes) + 1, -1, dtype=np.int32)
         self.piece_at[list(ends)] = list(ends.values())
         self.weight = np.array([-sharpness * np.log(2 - min(0.0, model.get_score(i))) for i in range(len(pieces))])
@@ -72,10 +76,13 @@ class PieceLattice:
         starts, stops, pieces = [], [], []
         depth = 0
         while len(at):
-            key = node << 22 | chars[at + depth]
-            found = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
-            known = self.edges[found] == key
-            piece = np.where(known, self.piece_at[self.targets[found]], -1)
+            if depth:
+                key = node << 22 | chars[at + depth]
+                found = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
+                node = np.where(self.edges[found] == key, self.targets[found], 0)
+            else:
+                node = self.root[np.minimum(chars, len(self.root) - 1)]
+            piece = self.piece_at[node]
             if depth == 0:
                 alone = piece < 0
                 starts.append(at[alone])
@@ -86,9 +93,10 @@ class PieceLattice:
             stops.append(at[whole] + depth + 1)
             pieces.append(piece[whole])
             depth += 1
-            known &= at + depth < len(chars)
-            at, node = at[known], self.targets[found[known]].astype(np.int64)
-        return np.concatenate(starts), np.concatenate(stops), np.concatenate(pieces)
+            known = (node > 0) & (at + depth < len(chars))
+            at, node = at[known], node[known].astype(np.int64)
+        # Longest first: the likeliest edges to a character are then tried first.
+        return tuple(np.concatenate(x[::-1]) for x in (starts, stops, pieces))
 
     @staticmethod
     def _utf8_length(chars: np.ndarray) -> np.ndarray:
@@ -114,7 +122,6 @@ class PieceLattice:
         place = (np.arange(len(chars)) - np.repeat(first, lengths))[stop - 1]
         order = np.lexsort((stop, place))
         start, stop, piece, weight, place = (x[order] for x in (start, stop, piece, weight, place))
-        total = np.zeros(len(chars) + 1)
         origin = np.zeros(len(chars) + 1, dtype=bool)
         origin[first] = True
         running = np.empty(len(stop))
@@ -133,37 +140,40 @@ class PieceLattice:
             reached[stop[a:b][heads]] = top + np.log(total)
             sums = share.cumsum()
             running[a:b] = (sums - np.where(heads > 0, sums[heads - 1], 0.0)[group]) / total[group]
-        order = np.lexsort((np.arange(len(stop)), stop))
+        order = np.argsort(stop, kind="stable")
         first_edge = np.searchsorted(stop[order], np.arange(len(chars) + 2))
         return first, last, first_edge, start[order], piece[order], running[order]
 
     def sample(self, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in one array, and how many belong to each text."""
-        known: dict[str, int] = {}
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__  # a new word gets the next number
         words, per_text = [], []
         for text in texts:
             own = text.decode("utf-8", "surrogatepass").split(" ")
             per_text.append(len(own))
-            words.extend([known.setdefault(w, len(known)) for w in own])
+            words.extend(map(known.__getitem__, own))
         word, per_text = np.array(words), np.array(per_text)
         first, last, first_edge, start, piece, running = self.filter_forward(list(known))
         owner = np.repeat(np.arange(len(texts)), per_text)
         place = np.arange(len(word)) - np.repeat(per_text.cumsum() - per_text, per_text)
         seed = mix64(seeds[owner] + place.astype(np.uint64) * _KEYS[0])
-        # Edges are sorted by end; adding the end to the running probability makes one sorted array.
-        ladder = np.repeat(np.arange(len(first_edge) - 1), np.diff(first_edge)) + np.minimum(running, 1.0)
         at, left = last[word], np.arange(len(word))
         drawn_words, drawn_pieces = [], []
-        step = 0
+        step_key = _KEYS[1:] * np.uint64(0)
         while len(left):
-            u = (mix64(seed[left] + np.uint64(step) * _KEYS[1]) >> np.uint64(12)).astype(float) / 2.0**52
-            edge = np.clip(np.searchsorted(ladder, at + u, side="right"), first_edge[at], first_edge[at + 1] - 1)
+            u = (mix64(seed[left] + step_key) >> np.uint64(12)).astype(float) / 2.0**52
+            edge, final = first_edge[at], first_edge[at + 1] - 1
+            behind = np.flatnonzero((running[edge] <= u) & (edge < final))
+            while len(behind):
+                edge[behind] += 1
+                behind = behind[(running[edge[behind]] <= u[behind]) & (edge[behind] < final[behind])]
             drawn_words.append(left)
             drawn_pieces.append(piece[edge])
             at = start[edge]
             more = at > first[word[left]]
             at, left = at[more], left[more]
-            step += 1
+            step_key = step_key + _KEYS[1]
         return self._in_order(np.concatenate(drawn_words), np.concatenate(drawn_pieces), owner, len(texts))
 
     def _in_order(self, drawn: np.ndarray, pieces: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
