@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +14,9 @@ from panelcast.session import checkpoint_base
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BLOCKS = 1024
+# Whole texts can be long, so few rows at a time go to Python while a table is stored.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXT_ROWS = 1000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +31,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_base(spark)}/corpus-{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
+    usual = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(int(usual), TEXT_ROWS) if int(usual) > 0 else TEXT_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -37,7 +45,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_blocks(texts: list[str | None], max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Iterable[str | None], max_bytes: int = 1 << 18) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8, in blocks of about ``max_bytes``, each with its first row number.
 
     A text is never split: one that is longer than a block has a block of its own. Null is empty.

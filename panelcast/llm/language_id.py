@@ -23,6 +23,7 @@ CONTEXT_BYTES = 3
 TRAINING_DOCS_PER_LANGUAGE = 600
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
+BLOCK_BYTES = 1 << 19
 PAD = b"\n" * CONTEXT_BYTES
 
 
@@ -99,7 +100,7 @@ def gram_counts(texts: Iterator[list[str | None]]) -> tuple[np.ndarray, np.ndarr
     """Distinct grams of lower-cased texts and their counts."""
     grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for part in texts:
-        for _, block in text_blocks([t.lower() for t in part if t is not None]):
+        for _, block in text_blocks((t.lower() for t in part if t is not None), 1 << 20):
             new, n = np.unique(byte_grams(block)[0], return_counts=True)
             merged, where = np.unique(np.concatenate([grams, new]), return_inverse=True)
             counts = np.bincount(where, weights=np.concatenate([counts, n]), minlength=len(merged)).astype(np.int64)
@@ -154,10 +155,10 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -
         trees = model.value
         names = np.array([*trees.languages, UNDETERMINED], dtype=object)
         for part in parts:
-            texts = [t.lower() if t and trees.languages and LETTER.search(t) else None for t in part]
-            best = np.full(len(texts), len(names) - 1)
-            score, rate = np.zeros(len(texts)), np.zeros(len(texts))
-            for start, block in text_blocks(texts):
+            texts = (t.lower() if t and trees.languages and LETTER.search(t) else None for t in part)
+            best = np.full(len(part), len(names) - 1)
+            score, rate = np.zeros(len(part)), np.zeros(len(part))
+            for start, block in text_blocks(texts, BLOCK_BYTES):
                 rows = np.array([i for i, t in enumerate(block) if t], dtype=int)
                 if len(rows):
                     bits = trees.text_bits([block[i] for i in rows])
