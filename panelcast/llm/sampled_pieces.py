@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import mix64, read_corpus, text_blocks
 
 SHARPNESS = 1.5
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SPACE = 0x2581  # pieces write a space as this character
 LITERAL = 0x200000  # marks characters of the text that must not be read as a space
 _KEYS = np.random.default_rng(11).integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
