@@ -168,7 +168,9 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -
                     rate[start + rows] = least / [len(block[i]) for i in rows]
             yield pd.DataFrame({"lang_pred": names[best], "score": score, "bits_per_byte": rate})
 
-    return docs.withColumn("_language", predict(F.col(text))).select(*docs.columns, "_language.*")
+    # A filter on the result would otherwise be pushed below it and score every text once more.
+    scored = predict.asNondeterministic()(F.col(text))
+    return docs.withColumn("_language", scored).select(*docs.columns, "_language.*")
 
 
 def is_held_out(key: Column) -> Column:

@@ -247,7 +247,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     def promising(pairs: DataFrame) -> DataFrame:
         sided = lambda s: classes.select(F.col("class_id").alias(s), F.col("registers").alias(f"registers_{s}"),
                                          F.col("size").alias(f"size_{s}"))
-        guess = _estimated("registers_a", "registers_b", "size_a", "size_b")
+        # Not deterministic for the optimizer, so that the filter below doesn't estimate each pair twice.
+        guess = _estimated.asNondeterministic()("registers_a", "registers_b", "size_a", "size_b")
         return (pairs.distinct().join(sided("a"), "a").join(sided("b"), "b").select("a", "b", guess.alias("guess"))
                 .where(F.col("guess") >= percent / 100 - ESTIMATE_MARGIN))
 
@@ -277,7 +278,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     followers = parts.where("class_id <> leader")
     few = followers.where(F.col("n") <= SMALL_BUCKET)
     others = few.select("bucket", F.col("class_id").alias("b"), F.col("root").alias("root_b"))
-    unled = promising(few.join(others, "bucket").where("root < root_b").select(F.col("class_id").alias("a"), "b"))
+    unled = store(promising(few.join(others, "bucket").where("root < root_b").select(F.col("class_id").alias("a"), "b")), "unled")
     crowd = _link_tiles(followers.where(F.col("n") > SMALL_BUCKET), classes, texts, words, percent)
     more = store(confirmed(unled, "links-3").unionByName(crowd), "links-4")
     if more.limit(1).count():
