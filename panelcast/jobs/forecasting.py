@@ -17,7 +17,7 @@ from panelcast.operators.evaluation import (align_actuals, fold_metrics as month
                                             mean_fold_metrics as mean_errors, naive_forecast, write_back)
 from panelcast.operators.timeseries import lag_columns
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
-from panelcast.plans.learners import LEARNERS, assemble, feature_columns, last_value_plus, learner_from_candidate
+from panelcast.plans.learners import LEARNERS, assemble, feature_columns, in_fixed_order, last_value_plus, learner_from_candidate
 from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
 
 BACKTEST_MONTHS = month_ends("2020-03-31", 5)
@@ -192,7 +192,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
     cand = dict({"learner": "boosted_trees", "num_trees": 100, "max_depth": 5, "learning_rate": 0.1,
                  "min_rows_per_leaf": None, "random_state": 1}, **(candidate or {}))
     t = model_table_before(spark, data_dir, "2020-07-01")
-    train = t.where(F.col("period") < F.lit("2020-06-01").cast("date"))
+    train = in_fixed_order(t.where(F.col("period") < F.lit("2020-06-01").cast("date")))
     valid = t.where(in_month(F.col("period"), "2020-06-30"))
     learner = learner_from_candidate(cand)
     features = feature_columns(train)
@@ -200,7 +200,8 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
     train_curve = probe.evaluateEachIteration(assemble(train, features), "squared")
     valid_curve = probe.evaluateEachIteration(assemble(valid, features), "squared")
     best = min(range(len(valid_curve)), key=lambda i: (valid_curve[i], i))
-    refit = learner._estimator(best + 1).fit(assemble(t.where(F.col("period") < F.lit("2020-07-01").cast("date")), features))
+    whole = in_fixed_order(t.where(F.col("period") < F.lit("2020-07-01").cast("date")))
+    refit = learner._estimator(best + 1).fit(assemble(whole, features))
     refit.write().overwrite().save(common.output_root(spark, "fit_boosted_trees", data_dir) + "/model")
     rows = [(i + 1, float(a), float(b), int(i == best)) for i, (a, b) in enumerate(zip(train_curve, valid_curve))]
     curve = spark.createDataFrame(rows, "round int, train_mse double, valid_mse double, best int")

@@ -27,8 +27,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read a headed CSV with a declared schema; a blank leading header (a written index) is dropped."""
-    df = spark.read.schema(schema).option("header", True).option("dateFormat", date_format).csv(path)
+    """Read a headed CSV with a declared schema; a blank leading header (a written index) is dropped.
+
+    Quoted text may hold line breaks and doubled quotes.
+    """
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", dateFormat=date_format).csv(path)
     return df.drop("_c0") if "_c0" in df.columns else df
 
 

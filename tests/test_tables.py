@@ -4,9 +4,10 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from panelcast.session import checkpoint_base
-from panelcast.sources.tables import read_table, write_table
+from panelcast.sources.tables import read_csv_typed, read_table, write_table
 
 # Made-up registry-like rows: accents, decomposed Unicode, spaces, a long value and nulls.
 ROWS = [
@@ -54,12 +55,15 @@ def test_read_csv_typed_drops_written_index(spark):
     # Made-up stage file with a leading unnamed index column, as pandas writes it.
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         f.write(",merchant_id,period,volume\n0,7,2020-01-31,1.5\n1,8,2020-02-29,\n")
-    from pyspark.sql import types as T
-
-    from panelcast.sources.tables import read_csv_typed
-
     schema = T.StructType([T.StructField("_c0", T.LongType()), T.StructField("merchant_id", T.LongType()),
                            T.StructField("period", T.DateType()), T.StructField("volume", T.DoubleType())])
     df = read_csv_typed(spark, folder, schema)
     assert df.columns == ["merchant_id", "period", "volume"]
     assert sorted(df.collect()) == [(7, dt.date(2020, 1, 31), 1.5), (8, dt.date(2020, 2, 29), None)]
+
+
+def test_read_csv_typed_keeps_quoted_text_whole(spark, tmp_path):
+    # A made-up name with a line break and doubled quotes.
+    (tmp_path / "names.csv").write_text('id,name\n1,"Bar ""Sol""\nand Sons"\n2,plain\n', encoding="utf-8")
+    rows = read_csv_typed(spark, str(tmp_path), T.StructType.fromDDL("id int, name string")).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, 'Bar "Sol"\nand Sons'), (2, "plain")]
