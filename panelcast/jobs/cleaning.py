@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE, REPAIRED_CTE
 from panelcast.operators import registry as reg_ops
 from panelcast.operators.repair import repair_from_neighbours
 from panelcast.plans.cleaning import CleanedStage, audit_estimates, clean_all
-from panelcast.sources.feed import active_merchants
-from panelcast.sources.tables import write_and_reload
+from panelcast.sources.feed import active_merchants, volume_panel
+from panelcast.sources.schemas import REGISTRY_SCHEMA, VOLUME_FEED_SCHEMA
+from panelcast.sources.tables import publish, read_csv_typed, write_and_reload
 
 REGISTRY_COLUMNS = ["row_seq", "merchant_id", "created_date", "first_txn_date", "mcc", "macro_class", "segment",
                     "sub_segment", "persona", "size_band", "document_type", "state", "volume_estimate", "trade_name"]
@@ -75,6 +78,26 @@ WINDOW w AS (PARTITION BY merchant_id ORDER BY created_date ASC NULLS LAST, row_
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 
+IN_FORCE_COLUMNS = ["row_seq", "created_date", *reg_ops.TEXT_COLUMNS, "volume_estimate"]
+
+
+def attach_registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month-end panel row with the registry attributes in force on that day."""
+    panel = volume_panel(common.feed(spark, data_dir), month_end_only=True)
+    return reg_ops.attach_in_force(panel, reg_ops.forward_fill(common.registry(spark, data_dir)), IN_FORCE_COLUMNS)
+
+
+ATTACH_REGISTRY_AS_OF_SQL = "WITH " + PANEL_CTE + """,
+versions AS (""" + FORWARD_FILL_REGISTRY_SQL + """),
+dated AS (
+    SELECT p.merchant_id, p.period, p.volume, v.* EXCLUDE (merchant_id, first_txn_date, trade_name),
+           ROW_NUMBER() OVER (PARTITION BY p.merchant_id, p.period ORDER BY v.created_date DESC NULLS LAST, v.row_seq DESC) AS rn
+    FROM panel p LEFT JOIN versions v ON v.merchant_id = p.merchant_id AND v.created_date <= p.period
+    WHERE p.period = LAST_DAY(p.period)
+)
+SELECT * EXCLUDE (rn) FROM dated WHERE rn = 1"""
+
+
 def latest_registry_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of each merchant, as stored."""
     return reg_ops.latest_per_key(common.registry(spark, data_dir).select(*REGISTRY_COLUMNS))
@@ -254,10 +277,29 @@ def audit_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning stage; writes the three tables and returns the clean registry."""
-    stage: CleanedStage = clean_all(common.feed(spark, data_dir), common.registry(spark, data_dir),
-                                    common.output_root(spark, "clean_inputs", data_dir))
-    stage.audit.count()
-    return stage.registry
+    return publish_cleaned(common.feed(spark, data_dir), common.registry(spark, data_dir),
+                           common.output_root(spark, "clean_inputs", data_dir)).registry
+
+
+def publish_cleaned(feed: DataFrame, registry: DataFrame, root: str, fmt: str = "parquet") -> CleanedStage:
+    """Clean both inputs into a new set of three tables under ``root``.
+
+    The set becomes current in one step, after its last table: readers of ``current_version_path`` never
+    see tables of two runs, and a failed run leaves the previous set in place.
+    """
+    version = f"set-{uuid.uuid4().hex}"
+    stage = clean_all(feed, registry, f"{root}/{version}", fmt=fmt)
+    publish(feed.sparkSession, root, version)
+    return stage
+
+
+def clean_csv_inputs(spark: SparkSession, volume_path: str, registry_path: str, root: str) -> DataFrame:
+    """The whole cleaning stage from headed CSV files to headed CSV files under ``root``.
+
+    Returns the clean registry as read back from its files.
+    """
+    feed = read_csv_typed(spark, volume_path, VOLUME_FEED_SCHEMA)
+    return publish_cleaned(feed, read_csv_typed(spark, registry_path, REGISTRY_SCHEMA), root, fmt="csv").registry
 
 
 def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from panelcast.operators import profiling as prof
 from panelcast.operators.encoding import RegistryEncoder, RegistryEncoding
 from panelcast.operators.repair import repair_negatives
 from panelcast.operators.timeseries import future_rows, volume_lag_features
-from panelcast.plans.cleaning import clean_all
-from panelcast.plans.features import HORIZON, HORIZON_START, model_table, scoring_table
+from panelcast.plans.cleaning import clean_all, repaired_panel
+from panelcast.plans.features import HORIZON, HORIZON_START, feature_changes, features_of, model_table, scoring_table
 from panelcast.session import checkpointed
-from panelcast.sources.tables import read_table, table_exists, write_and_reload
+from panelcast.sources.feed import active_merchants, volume_panel
+from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
+
+LATEST_DELIVERY = dt.datetime(2020, 8, 1, tzinfo=dt.timezone.utc)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +200,24 @@ SELECT merchant_id, period, volume, CAST(month(period) AS INTEGER) AS month, CAS
 FROM repaired WINDOW w AS (PARTITION BY merchant_id ORDER BY period)"""
 
 
+def apply_monthly_delivery(spark: SparkSession, data_dir: str, since: dt.datetime = LATEST_DELIVERY) -> DataFrame:
+    """Bring stored lag features up to date with the feed rows loaded from ``since`` on.
+
+    The features of the earlier deliveries are stored first. Only merchants in the new delivery are then
+    recomputed, from the whole feed, so applying a delivery again gives the same table. Returns the merchant
+    months that the delivery added or changed.
+    """
+    root = common.output_root(spark, "monthly_delivery", data_dir)
+    feed = common.feed(spark, data_dir)
+    is_new = F.col("loaded_at") >= F.lit(since)
+    before = write_and_reload(volume_lag_features(repaired_panel(feed.where(~is_new))), root, "lag_features")
+    delivered = active_merchants(feed.where(is_new))
+    fresh = write_and_reload(features_of(volume_panel(feed), delivered), root, "delivered_features")
+    table = before.join(delivered, "merchant_id", "left_anti").unionByName(fresh)
+    write_table(table, root, "lag_features")
+    return feature_changes(before, fresh)
+
+
 def future_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired history plus five placeholder months (Aug-Dec 2020) per merchant."""
     return future_rows(common.repaired(spark, data_dir), HORIZON_START, HORIZON)
@@ -242,8 +265,14 @@ def model_table_before(spark: SparkSession, data_dir: str, month_start: str) ->
     panel = common.panel(spark, data_dir).select("merchant_id", "period", "volume")
     earlier = repair_negatives(panel.where(F.col("period") < start)).drop("repaired")
     later = read_table(spark, root, "volume_clean").where(F.col("period") >= start).select(*earlier.columns)
-    encoded = RegistryEncoding.load(spark, root).transform(read_table(spark, root, "registry_clean"))
-    return model_table(earlier.unionByName(later), encoded).select(*known.columns)
+    return model_table(earlier.unionByName(later), encoded_registry_stage(spark, data_dir)).select(*known.columns)
+
+
+def encoded_registry_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded merchant features of the stored model table, which is built first if need be."""
+    model_table_stage(spark, data_dir)
+    root = common.output_root(spark, "features", data_dir)
+    return RegistryEncoding.load(spark, root).transform(read_table(spark, root, "registry_clean"))
 
 
 def scoring_table_stage(spark: SparkSession, data_dir: str) -> DataFrame:

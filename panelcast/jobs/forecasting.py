@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.jobs import common
-from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REPAIRED_CTE
-from panelcast.jobs.features import model_table_before, model_table_stage, scoring_table_stage
+from panelcast.functions.columns import state_region
+from panelcast.jobs.features import encoded_registry_stage, model_table_before, model_table_stage, scoring_table_stage
+from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REGION_SQL, REPAIRED_CTE
+from panelcast.operators.encoding import ENCODED_COLUMNS
 from panelcast.operators.evaluation import (align_actuals, fold_metrics as monthly_errors, forecasts_wide, in_month,
-                                            mean_fold_metrics as mean_errors, naive_forecast, write_back)
+                                            mean_fold_metrics as mean_errors, month_column, naive_forecast, write_back)
+from panelcast.operators.profiling import volume_by_group
 from panelcast.operators.timeseries import lag_columns
+from panelcast.plans.features import backtest_folds
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
 from panelcast.plans.learners import LEARNERS, assemble, feature_columns, in_fixed_order, last_value_plus, learner_from_candidate
+from panelcast.sources.feed import volume_panel
 from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
 
 BACKTEST_MONTHS = month_ends("2020-03-31", 5)
@@ -171,6 +176,43 @@ SELECT merchant_id, last_v AS m_2020_08, last_v AS m_2020_09, last_v AS m_2020_1
        last_v AS m_2020_12 FROM last_volume"""
 
 
+def build_backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and scoring rows of every backtest month; no fold learns from its own month or later."""
+    panel = volume_panel(common.feed(spark, data_dir), month_end_only=True)
+    folds = backtest_folds(panel, BACKTEST_MONTHS)
+    table = folds.join(encoded_registry_stage(spark, data_dir), "merchant_id").select(*folds.columns, *ENCODED_COLUMNS[1:])
+    return write_and_reload(table, common.output_root(spark, "backtest_folds", data_dir), "folds", partition_by=["fold"])
+
+
+def portfolio_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume of history and forecasts: in total, per region, and per region and business class."""
+    rows = scoring_table_stage(spark, data_dir).select("merchant_id", "period", "volume", "is_future")
+    wide = forecast_wide_table(spark, data_dir)
+    forecast = F.explode(F.array(*[F.struct(F.lit(m).cast("date").alias("period"), F.col(month_column(m)).alias("volume"))
+                                   for m in HORIZON_MONTHS])).alias("f")
+    ahead = wide.select("merchant_id", forecast).select("merchant_id", "f.period", "f.volume", F.lit(1).alias("is_future"))
+    clean = read_table(spark, common.output_root(spark, "features", data_dir), "registry_clean")
+    merchants = clean.select("merchant_id", state_region(F.col("state")).alias("region"), "macro_class")
+    volumes = rows.where(F.col("is_future") == 0).unionByName(ahead).join(merchants, "merchant_id")
+    return volume_by_group(volumes)
+
+
+PORTFOLIO_OUTLOOK_SQL = "WITH " + _LAST_VOLUME_CTE + """,
+volumes AS (
+    SELECT merchant_id, period, volume, 0 AS is_forecast FROM repaired WHERE merchant_id IN (SELECT merchant_id FROM clean)
+    UNION ALL SELECT merchant_id, period, last_v, 1 FROM last_volume, horizon
+),
+placed AS (SELECT v.*, """ + REGION_SQL + """ AS region, macro_class FROM volumes v JOIN clean USING (merchant_id)),
+sums AS (
+    SELECT period, CASE GROUPING(region, macro_class) WHEN 3 THEN 'total' WHEN 1 THEN 'region' ELSE 'class' END AS level,
+           region, macro_class, COUNT(*) AS n_merchants, SUM(volume) AS volume, MAX(is_forecast) AS is_forecast
+    FROM placed GROUP BY GROUPING SETS ((period), (period, region), (period, region, macro_class))
+)
+SELECT s.period, s.level, s.region, s.macro_class, s.n_merchants, s.volume,
+       CASE WHEN t.volume <> 0 THEN s.volume / t.volume END AS share, s.is_forecast
+FROM sums s JOIN sums t ON t.period = s.period AND t.level = 'total'"""
+
+
 # --------------------------------------------------------------------------------------------
 # Model fits
 # --------------------------------------------------------------------------------------------

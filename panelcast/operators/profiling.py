@@ -8,7 +8,7 @@ so no column's values gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +140,20 @@ def long_numeric(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast(T.DoubleType()).alias("value")) for c in cols
     ])).alias("_c")).select(F.lit(table_name).alias("table_name"), "_c.*")
+
+
+def volume_by_group(volumes: DataFrame) -> DataFrame:
+    """Merchants, volume and share of each period's total, per level: total, region, and region with class.
+
+    ``volumes`` has one row per merchant and period, with region, macro_class and is_future.
+    """
+    cells = volumes.groupBy("period", "region", "macro_class").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"), F.max("is_future").alias("future"))
+    sums = [F.sum("n").alias("n_merchants"), F.sum("v").alias("volume"), F.max("future").cast("int").alias("is_forecast")]
+    sets = [["period"], ["period", "region"], ["period", "region", "macro_class"]]
+    grouped = cells.groupingSets([[F.col(c) for c in s] for s in sets], "period", "region", "macro_class").agg(
+        *sums, F.grouping("region").alias("_all"), F.grouping("macro_class").alias("_classes"))
+    level = F.when(F.col("_all") == 1, "total").when(F.col("_classes") == 1, "region").otherwise("class")
+    total = F.sum(F.when(F.col("_all") == 1, F.col("volume"))).over(Window.partitionBy("period"))
+    return grouped.select("period", level.alias("level"), "region", "macro_class", "n_merchants", "volume",
+                          (F.col("volume") / F.nullif(total, F.lit(0.0))).alias("share"), "is_forecast")

@@ -51,6 +51,22 @@ def latest_per_key(df: DataFrame, key: str = "merchant_id") -> DataFrame:
     return df.groupBy(key).agg(latest).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def attach_in_force(panel: DataFrame, versions: DataFrame, attributes: list[str], key: str = "merchant_id",
+                    period: str = "period") -> DataFrame:
+    """Month-end ``panel`` rows with ``attributes`` of the key's last version created by that day.
+
+    A version without ``created_date`` is never in force; rows without a version in force keep nulls.
+    Versions are first reduced to the last of each month, so a key's window holds at most two rows a month.
+    """
+    month = F.last_day("created_date").alias(period)
+    version = F.max_by(F.struct(*attributes), version_key()).alias("_version")
+    changes = versions.where(F.col("created_date").isNotNull()).groupBy(key, month).agg(version, F.lit(0).alias("_row"))
+    rows = panel.withColumn("_row", F.lit(1)).unionByName(changes, allowMissingColumns=True)
+    w = Window.partitionBy(key).orderBy(period, "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = rows.withColumn("_version", F.last("_version", ignorenulls=True).over(w)).where(F.col("_row") == 1)
+    return known.select(*panel.columns, *[F.col(f"_version.{c}").alias(c) for c in attributes])
+
+
 def version_ranks(df: DataFrame, key: str = "merchant_id") -> DataFrame:
     """Adds ``version_rank`` (1 = first version) and ``n_versions``."""
     return df.withColumn("version_rank", F.row_number().over(version_window(key))).withColumn(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def repair_negatives(df: DataFrame, key: str = "merchant_id", order: str = "period", col: str = "volume") -> DataFrame:
+def repair_negatives(df: DataFrame, key: str | list[str] = "merchant_id", order: str = "period", col: str = "volume") -> DataFrame:
     """Replace each negative ``col`` by the entity's running mean; adds ``repaired`` (1 on negatives)."""
     v = F.col(col)
     whole = Window.partitionBy(key)

@@ -26,7 +26,7 @@ def calendar_parts(period: str = "period") -> list[Column]:
     return [F.month(p).cast("int").alias("month"), F.quarter(p).cast("int").alias("quarter"), F.year(p).cast("int").alias("year")]
 
 
-def lag_ladder_exprs(key: str = "merchant_id", order: str = "period", col: str = "volume",
+def lag_ladder_exprs(key: str | list[str] = "merchant_id", order: str = "period", col: str = "volume",
                      offsets: Sequence[int] = LAG_OFFSETS) -> list[Column]:
     """lag_k (value k rows back) and diff_k = lag_k - lag_(k+1), for each offset k."""
     w = Window.partitionBy(key).orderBy(order)
@@ -59,19 +59,6 @@ def zero_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.nullif(F.col(c), F.lit(0.0)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def refresh_lags(df: DataFrame, month: str, key: str = "merchant_id", order: str = "period", col: str = "volume",
-                 offsets: Sequence[int] = LAG_OFFSETS) -> DataFrame:
-    """Recompute the lag ladder from current ``col`` values, for the rows of ``month`` only."""
-    start = F.lit(month).cast("date")
-    in_month = (F.col(order) >= F.trunc(start, "month")) & (F.col(order) <= F.last_day(start))
-    exprs = lag_ladder_exprs(key, order, col, offsets)
-    names = lag_columns(offsets)
-    staged = df.select(*df.columns, *[e.alias(f"_new_{n}") for e, n in zip(exprs, names)])
-    return staged.select(
-        *[F.when(in_month, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns]
-    )
-
-
 def activity_gaps(panel: DataFrame, key: str = "merchant_id", order: str = "period") -> DataFrame:
     """Per entity: first/last period, rows, month span, missing months and the longest gap."""
     w = Window.partitionBy(key).orderBy(order)

@@ -47,7 +47,8 @@ class CleanedStage:
     audit: DataFrame | None
 
 
-def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = None, with_audit: bool = True) -> CleanedStage:
+def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = None, with_audit: bool = True,
+              fmt: str = "parquet") -> CleanedStage:
     """Repair the panel, reduce the registry to one row per active merchant and audit estimates.
 
     With ``output_root`` each table is written as a stage table (replacing the previous version
@@ -55,11 +56,11 @@ def clean_all(feed: DataFrame, registry: DataFrame, output_root: str | None = No
     """
     panel = repaired_panel(feed)
     if output_root:
-        panel = write_and_reload(panel, output_root, "volume_clean")
+        panel = write_and_reload(panel, output_root, "volume_clean", fmt=fmt)
     clean = clean_registry(registry, active_merchants(feed, month_end_only=True))
     if output_root:
-        clean = write_and_reload(clean, output_root, "registry_clean")
+        clean = write_and_reload(clean, output_root, "registry_clean", fmt=fmt)
     audit = audit_estimates(panel, clean) if with_audit else None
     if output_root and with_audit:
-        audit = write_and_reload(audit, output_root, "estimate_audit")
+        audit = write_and_reload(audit, output_root, "estimate_audit", fmt=fmt)
     return CleanedStage(panel, clean, audit)

@@ -8,10 +8,15 @@ merchant features only shuffles the (smaller) merchant side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelcast.operators.encoding import ENCODED_COLUMNS, RegistryEncoder, RegistryEncoding
-from panelcast.operators.timeseries import calendar_parts, future_rows, lag_columns, lag_ladder_exprs, zero_to_null
+from panelcast.operators.encoding import ENCODED_COLUMNS
+from panelcast.operators.repair import repair_negatives
+from panelcast.operators.timeseries import (calendar_parts, future_rows, lag_columns, lag_ladder_exprs, volume_lag_features,
+                                            zero_to_null)
 
 HORIZON_START = "2020-08-31"
 HORIZON = 5
@@ -33,9 +38,39 @@ def scoring_table(panel: DataFrame, encoded: DataFrame, first_month: str = HORIZ
     return nulled.join(encoded, "merchant_id", "inner").select(*cols, *ENCODED_COLUMNS[1:], "is_future")
 
 
-def fit_and_encode(clean: DataFrame, output_root: str | None = None) -> tuple[RegistryEncoding, DataFrame]:
-    """Fit the merchant encoding (saved under ``output_root`` when given) and apply it."""
-    encoding = RegistryEncoder().fit(clean)
-    if output_root:
-        encoding.save(output_root)
-    return encoding, encoding.transform(clean)
+def backtest_folds(panel: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Training and scoring rows of one fold per month end in ``months``, with their lags.
+
+    Rows before the fold's month are its history (split ``train``), their negatives repaired from this
+    history alone. The month's own rows (split ``score``) keep their volume. One exchange by merchant serves
+    the repair and the lags of all folds.
+    """
+    key = ["merchant_id", "fold"]
+    folds = F.explode(F.array(*[F.lit(m).cast("date") for m in months])).alias("fold")
+    rows = panel.select("merchant_id", "period", "volume").repartition("merchant_id").select("*", folds)
+    rows = rows.where(F.col("period") <= F.col("fold"))
+    is_train = F.col("period") < F.trunc("fold", "month")
+    known = rows.select(*key, "period", F.when(is_train, F.col("volume")).alias("volume"),
+                        F.when(~is_train, F.col("volume")).alias("_actual"),
+                        F.when(is_train, "train").otherwise("score").alias("split"))
+    repaired = repair_negatives(known, key).withColumn("volume", F.coalesce("volume", "_actual"))
+    return repaired.select("fold", "split", "merchant_id", "period", "volume", *calendar_parts(), *lag_ladder_exprs(key))
+
+
+def features_of(panel: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Lag features of the given merchants' repaired ``panel`` rows."""
+    return volume_lag_features(repair_negatives(panel.join(merchants, "merchant_id", "left_semi")))
+
+
+def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks (``added``) or holds with another volume, lag or difference."""
+    values = ["volume", *lag_columns()]
+    old = before.select("merchant_id", "period", F.struct(*values).alias("_old"))
+    differs = F.lit(False)
+    for c in values:
+        was, now = F.col(f"_old.{c}"), F.col(c)
+        differs = differs | (was.isNull() != now.isNull()) | F.coalesce(F.abs(was - now) > tolerance, F.lit(False))
+    change = F.when(F.col("_old").isNull(), "added").when(differs, "changed")
+    joined = after.join(old, ["merchant_id", "period"], "left").withColumn("change", change)
+    return joined.where(F.col("change").isNotNull()).select(
+        "merchant_id", "period", "change", F.col("_old.volume").alias("old_volume"), *values)

@@ -16,9 +16,15 @@ from pyspark.sql import types as T
 from panelcast.sources.schemas import INPUT_SCHEMAS
 
 POINTER = "_CURRENT"
-# Headed UTF-8 CSV that keeps surrounding spaces of text values.
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Headed UTF-8 CSV that keeps text values as they are and timestamps to the microsecond.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Nulls are empty fields and empty texts are quoted. The reader tells them apart only if its null text differs
+# from the empty one, so that is a text that no value holds.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000null", "multiLine": "true"}
+# Files with line breaks in values are read whole by one task each, so they are kept small.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +37,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, date_fo
 
     Quoted text may hold line breaks and doubled quotes.
     """
-    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", dateFormat=date_format).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS, dateFormat=date_format).csv(path)
     return df.drop("_c0") if "_c0" in df.columns else df
 
 
@@ -53,7 +59,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
+def publish(spark: SparkSession, table_dir: str, version: str) -> None:
     """Point ``table_dir`` at ``version`` by renaming a new pointer file over the old one, in one step."""
     fs, _, jvm = _fs(spark, table_dir)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_pointer-{uuid.uuid4().hex}")
@@ -70,11 +76,16 @@ def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
     context.rename(fs.makeQualified(tmp), fs.makeQualified(final), options)
 
 
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as headed UTF-8 CSV files that :func:`read_csv_typed` reads back unchanged."""
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
+    (writer.partitionBy(*partition_by) if partition_by else writer).options(**CSV_OPTIONS).csv(path)
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of stage table ``name`` under ``root`` and publish it.
 
-    ``fmt`` is ``parquet`` (default) or ``csv`` (headed, UTF-8; nulls stay empty fields and
-    are read back as nulls with :func:`read_table`'s schema).
+    ``fmt`` is ``parquet`` (default) or ``csv`` (see :func:`write_csv`).
     """
     spark = df.sparkSession
     table_dir = f"{root.rstrip('/')}/{name}"
@@ -83,12 +94,12 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(f"{table_dir}/{version}")
+        write_csv(df, f"{table_dir}/{version}", partition_by)
     elif fmt == "parquet":
         writer.parquet(f"{table_dir}/{version}")
     else:
         raise ValueError(f"unsupported stage format {fmt!r}")
-    _publish(spark, table_dir, version)
+    publish(spark, table_dir, version)
     return f"{table_dir}/{version}"
 
 
@@ -105,7 +116,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
         raise FileNotFoundError(f"stage table {name} has not been written under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return reader.options(**CSV_READ_OPTIONS).csv(path)
     return reader.parquet(path)
 
 
@@ -113,9 +124,10 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return current_version_path(spark, root, name) is not None
 
 
-def write_and_reload(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_and_reload(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                     fmt: str = "parquet") -> DataFrame:
     """Write a stage table and return it read back with the written schema, cutting the lineage."""
     schema = df.schema
-    write_table(df, root, name, partition_by)
-    back = read_table(df.sparkSession, root, name, schema)
+    write_table(df, root, name, partition_by, fmt)
+    back = read_table(df.sparkSession, root, name, schema, fmt)
     return back.select(*[c for c in df.columns])

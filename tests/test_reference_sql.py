@@ -61,6 +61,8 @@ CASES = [
     (forecasting.formula_forecast_feedback, forecasting.FORMULA_FORECAST_FEEDBACK_SQL),
     (forecasting.forecast_wide_table, forecasting.FORECAST_WIDE_TABLE_SQL),
     (feed.merchant_churn, feed.MERCHANT_CHURN_SQL),
+    (cleaning.attach_registry_as_of, cleaning.ATTACH_REGISTRY_AS_OF_SQL),
+    (forecasting.portfolio_outlook, forecasting.PORTFOLIO_OUTLOOK_SQL),
 ]
 
 

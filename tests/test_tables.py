@@ -17,6 +17,13 @@ ROWS = [
     (4, "x" * 5000, dt.date(2020, 7, 31), 0.0),
     (5, None, dt.date(2020, 2, 29), 3.25),
     (6, "", dt.date(2020, 2, 29), 3.25),
+    (7, 'a "quoted", back\\slash\nand\r\nbreaks\\', dt.date(2020, 2, 29), 0.1 + 0.2),
+    (8, "null", None, 1e-7),
+    (9, " ", None, 12345678901.25),
+    (10, '"', None, None),
+    (11, "\r", None, None),
+    (12, "N/A", None, None),
+    (13, "#", None, None),
 ]
 SCHEMA = "merchant_id long, state string, period date, volume double"
 
@@ -29,9 +36,6 @@ def test_round_trip(spark, fmt):
     back = read_table(spark, root, "t", df.schema, fmt=fmt)
     got = sorted(back.collect())
     expected = sorted(df.collect())
-    if fmt == "csv":
-        # CSV cannot tell an empty string from a null.
-        expected = [r if r.state != "" else r.__class__(*(r[0], None, r[2], r[3])) for r in expected]
     assert got == expected
     assert back.columns == df.columns
 
