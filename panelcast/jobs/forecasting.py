@@ -21,7 +21,8 @@ from panelcast.operators.profiling import volume_by_group
 from panelcast.operators.timeseries import lag_columns
 from panelcast.plans.features import backtest_folds
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
-from panelcast.plans.learners import LEARNERS, assemble, feature_columns, in_fixed_order, last_value_plus, learner_from_candidate
+from panelcast.plans.learners import (LEARNERS, MLModel, TreeLearner, assemble, feature_columns, in_fixed_order, last_value_plus,
+                                      learner_from_candidate, load_model)
 from panelcast.sources.feed import volume_panel
 from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
 
@@ -244,7 +245,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
     best = min(range(len(valid_curve)), key=lambda i: (valid_curve[i], i))
     whole = in_fixed_order(t.where(F.col("period") < F.lit("2020-07-01").cast("date")))
     refit = learner._estimator(best + 1).fit(assemble(whole, features))
-    refit.write().overwrite().save(common.output_root(spark, "fit_boosted_trees", data_dir) + "/model")
+    MLModel(refit, features).save(common.output_root(spark, "fit_boosted_trees", data_dir) + "/model")
     rows = [(i + 1, float(a), float(b), int(i == best)) for i, (a, b) in enumerate(zip(train_curve, valid_curve))]
     curve = spark.createDataFrame(rows, "round int, train_mse double, valid_mse double, best int")
     return write_and_reload(curve, common.output_root(spark, "fit_boosted_trees", data_dir), "loss_curve")
@@ -252,8 +253,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
 
 def fit_categorical_boosting(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
     """Boosting over target-encoded categorical columns, with early stopping; predicts July 2020."""
-    cand = dict({"learner": "categorical_boosting", "num_trees": 100, "max_depth": 6, "learning_rate": 0.1,
-                 "min_rows_per_leaf": None, "random_state": 1}, **(candidate or {}))
+    cand = dict({"learner": "categorical_boosting", "num_trees": 100}, **(candidate or {}))
     t = model_table_before(spark, data_dir, "2020-07-01")
     train = t.where(F.col("period") < F.lit("2020-07-01").cast("date"))
     model = learner_from_candidate(cand).fit(train)
@@ -262,6 +262,24 @@ def fit_categorical_boosting(spark: SparkSession, data_dir: str, candidate: dict
     return scored.select("merchant_id", "period", F.col("volume").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
 
 
+def score_saved_model(spark: SparkSession, data_dir: str, learner: TreeLearner | None = None) -> DataFrame:
+    """Fit categorical boosting before July 2020, save it, and forecast August from the saved copy.
+
+    July is the validation month. Merchants that the fit never saw (``seen`` 0) are scored too.
+    """
+    table = scoring_table_stage(spark, data_dir)
+    train = table.where(F.col("period") < F.lit("2020-07-01").cast("date"))
+    fitted = (learner or TreeLearner("categorical_boosting")).fit_validated(train, table.where(in_month(F.col("period"), "2020-07-31")))
+    path = common.output_root(spark, "score_saved_model", data_dir) + "/model"
+    fitted.save(path)
+    august = table.where(in_month(F.col("period"), "2020-08-31"))
+    before = fitted.predict(august).select("merchant_id", F.col("prediction").alias("fitted_prediction"))
+    after = load_model(spark, path).predict(august).select("merchant_id", "period", "prediction")
+    known = train.select("merchant_id").distinct().withColumn("seen", F.lit(1))
+    return after.join(before, "merchant_id").join(known, "merchant_id", "left").select(
+        "merchant_id", "period", F.coalesce("seen", F.lit(0)).alias("seen"), "fitted_prediction", "prediction")
+
+
 # --------------------------------------------------------------------------------------------
 # Walk-forward backtest, horizon forecast, parameter search
 # --------------------------------------------------------------------------------------------

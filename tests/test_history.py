@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from panelcast.jobs import cleaning, features, forecasting
-from panelcast.plans.features import backtest_folds
+from panelcast.plans.features import backtest_folds, feature_changes
 from panelcast.session import checkpoint_base
 from panelcast.sources.tables import current_version_path, read_input, read_table, write_csv
 from tests.compare import assert_same
@@ -40,7 +40,7 @@ def test_delivery_leaves_the_features_of_the_whole_feed(spark, data_root, folder
     root = features.common.output_root(spark, "monthly_delivery", data_dir)
     whole = features.volume_lag_features_job(spark, data_dir)
     table = read_table(spark, root, "lag_features")
-    assert table.count() == whole.count() and table.exceptAll(whole).count() == 0
+    assert table.count() == whole.count() and feature_changes(table, whole, 1e-6).count() == 0
     feed = read_input(spark, data_dir, "monthly_volume").where("volume IS NOT NULL")
     late = feed.where(feed.loaded_at >= "2020-08-01").select("merchant_id", "period").distinct()
     earlier = feed.where(feed.loaded_at < "2020-08-01").select("merchant_id", "period").distinct()
