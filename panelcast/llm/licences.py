@@ -2,7 +2,9 @@
 
 A sparse multinomial logistic regression over word unigrams and bigrams is fitted to excerpts of known
 notices and to ordinary paragraphs, the unknown class. Its probability must pass a cut-off calibrated on
-held-out unknown paragraphs, and the paragraph must share enough word pairs with a notice of the same family.
+held-out unknown paragraphs, and the paragraph must share enough word pairs with a notice of the same family
+or be little more than one of its titles. Lines are scored alone and joined with the lines after them, because
+licence texts are often wrapped.
 """
 
 from __future__ import annotations
@@ -58,6 +60,19 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+# Titles and machine-readable tags, which must occur whole and nearly alone.
+TITLES = {
+    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "SPDX-License-Identifier: BSD-2-Clause",
+            "SPDX-License-Identifier: BSD-3-Clause"],
+    "CC-BY": ["Creative Commons Attribution 4.0 International", "SPDX-License-Identifier: CC-BY-4.0"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "GPL": ["GNU General Public License", "SPDX-License-Identifier: GPL"],
+    "LGPL": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"],
+    "MIT": ["MIT License", "SPDX-License-Identifier: MIT"],
+    "MPL": ["Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"],
+}
 # Sentences that use the words of licences without granting one; examples of the unknown class.
 OTHER_USES = [
     "She renewed her driving license at the office last week.",
@@ -74,12 +89,17 @@ OTHER_USES = [
     "Our license agreement with the supplier ends in March.",
 ]
 # Every notice has one of these; a paragraph without any of them grants no licence.
-TERMS = ("licen", "permi", "redistribut", "copyright")
+TERMS = ("licen", "permi", "redistribut", "copyright", "commons")
 FAMILIES = ["unknown", *NOTICES]
 FEATURES = 1 << 14
 UNKNOWN_PARAGRAPHS = 2000
 LEAST_PROBABILITY = 0.4
 LEAST_LIKENESS = 0.6
+TITLE_EXAMPLES = 20  # a longer notice gives about as many excerpts
+WORDS_BESIDE_TITLE = 4
+# The longest notice has about 250 characters: eight lines of 40, or three of 100 with other words at both ends.
+JOINED_LINES = 8
+JOINED_LENGTH = 500
 
 
 def words_of(text: Column) -> Column:
@@ -108,7 +128,7 @@ def _features(rows: DataFrame) -> DataFrame:
 def fit_classifier(docs: DataFrame, text: str = "text") -> tuple[LogisticRegressionModel, float]:
     """Fit the classifier; returns it with the probability that a licence family must reach.
 
-    Examples are every excerpt of at least half a notice, and as the unknown class ``OTHER_USES`` and about
+    Examples are every excerpt of at least half a notice, whole titles, and as the unknown class ``OTHER_USES`` and about
     ``UNKNOWN_PARAGRAPHS`` paragraphs of ``docs`` that name no licence term. A quarter of the unknown
     examples is held out, and the cut-off lies above all of their probabilities.
     """
@@ -119,6 +139,8 @@ def fit_classifier(docs: DataFrame, text: str = "text") -> tuple[LogisticRegress
     excerpts = (words.withColumn("length", F.explode(F.sequence(half, F.size("all"))))
                 .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("all") - F.col("length") + 1)))
                 .select("label", F.expr("slice(all, start, length)").alias("words")))
+    titles = spark.createDataFrame([(FAMILIES.index(f), t) for f, own in TITLES.items() for t in own] * TITLE_EXAMPLES, "label int, title string")
+    excerpts = excerpts.unionByName(titles.select("label", words_of(F.col("title")).alias("words")))
     uses = spark.createDataFrame([(0, s) for s in OTHER_USES], "label int, text string")
     share = F.lit(UNKNOWN_PARAGRAPHS / max(1, docs.count()))
     plain = (docs.where((unit_hash(text, F.lit("licence")) < share) & ~names_licence_terms(F.col(text)))
@@ -132,32 +154,57 @@ def fit_classifier(docs: DataFrame, text: str = "text") -> tuple[LogisticRegress
     return model, max(LEAST_PROBABILITY, min(highest or 0.0, 0.9))
 
 
+def _joined_lines(lines: Column) -> Column:
+    """Every line that names a licence term, and every such run of short lines: ``paragraph``, ``span``, ``line``."""
+    def runs(_, i):
+        joined = F.transform(F.sequence(F.lit(1), F.least(F.lit(JOINED_LINES), F.size(lines) - i)), lambda n: F.struct(
+            i.alias("paragraph"), n.alias("span"), F.array_join(F.slice(lines, i + 1, n), " ").alias("line")))
+        return F.filter(joined, lambda run: ((run["span"] == 1) | (F.length(run["line"]) <= JOINED_LENGTH)) & names_licence_terms(run["line"]))
+
+    return F.flatten(F.transform(lines, runs))
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of overlapping runs in line order, the one most like a notice, and of equally like ones the shortest."""
+    def add(kept, run):
+        last = F.try_element_at(kept, F.lit(-1))
+        better = F.struct(run["likeness"], -run["span"]) > F.struct(last["likeness"], -last["span"])
+        return (F.when(F.coalesce(last["paragraph"] + last["span"] <= run["paragraph"], F.lit(True)), F.concat(kept, F.array(run)))
+                .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(run))).otherwise(kept))
+
+    return F.aggregate(found, F.filter(found, lambda _: F.lit(False)), add)
+
+
 def scan_licences(docs: DataFrame, model: LogisticRegressionModel, cutoff: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Licence notices in every text: ``key`` and ``licences``, an array in paragraph order.
 
     Each entry has the ``paragraph`` number from 0, the ``family``, its ``probability`` and the ``likeness``
-    to the nearest notice (share of the notice's word pairs). Paragraphs are lines. The array is empty for
-    texts without a confirmed notice, null texts included. There is one row per row of ``docs``.
+    to the nearest notice (share of the notice's word pairs; 1 for a title). Paragraphs are lines; a notice
+    wrapped over several has the number of the first. The array is empty for texts without a confirmed
+    notice, null texts included. There is one row per row of ``docs``.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     suspect = names_licence_terms(F.col("text"))
     # Only suspect paragraphs are gathered, so a row stays small whatever the length of its text.
     lines = (rows.where(suspect).select("key", F.monotonically_increasing_id().alias("row"), F.split("text", "\n").alias("lines"))
-             .select("key", "row", F.posexplode("lines").alias("paragraph", "line")))
-    checked = _features(lines.withColumn("words", F.when(names_licence_terms(F.col("line")), words_of(F.col("line")))
-                                         .otherwise(F.array().cast("array<string>"))))
+             .select("key", "row", F.inline(_joined_lines(F.col("lines")))))
+    checked = _features(lines.withColumn("words", words_of(F.col("line"))))
     scored = model.transform(checked).withColumn("all", vector_to_array("probability")).withColumn(
         "label", F.array_position(F.slice("all", 2, len(FAMILIES)), F.array_max(F.slice("all", 2, len(FAMILIES)))).cast("int"))
-    notices = F.array(*[F.array(*[pairs_of(words_of(F.lit(n))) for n in own]) for own in NOTICES.values()])
-    shared = F.transform(F.element_at(notices, F.col("label")), lambda own: F.size(F.array_intersect(
-        own, pairs_of(F.col("words")))) / F.size(F.array_distinct(own)))
+    notices, titles = (F.array(*[F.array(*[pairs_of(words_of(F.lit(n))) for n in table[f]]) for f in NOTICES]) for table in (NOTICES, TITLES))
+    pairs = pairs_of(F.col("words"))
+    shared = F.transform(F.element_at(notices, F.col("label")), lambda own: F.size(F.array_intersect(own, pairs)) / F.size(F.array_distinct(own)))
+    titled = F.exists(F.element_at(titles, F.col("label")), lambda own: (F.size("words") <= F.size(own) + 1 + WORDS_BESIDE_TITLE)
+                      & (F.size(F.array_except(own, pairs)) == 0))
     named = scored.select("key", "row", F.struct(
-        "paragraph", F.element_at(F.array(*map(F.lit, NOTICES)), F.col("label")).alias("family"),
-        F.element_at("all", F.col("label") + 1).alias("probability"), F.array_max(shared).alias("likeness")).alias("found"))
+        "paragraph", "span", F.element_at(F.array(*map(F.lit, NOTICES)), F.col("label")).alias("family"),
+        F.element_at("all", F.col("label") + 1).alias("probability"),
+        F.when(titled, 1.0).otherwise(F.array_max(shared)).alias("likeness")).alias("found"))
     sure = (F.col("found.probability") >= cutoff) & (F.col("found.likeness") >= LEAST_LIKENESS)
-    found = named.groupBy("row", "key").agg(F.array_sort(F.collect_list(F.when(sure, F.col("found")))).alias("licences"))
+    gathered = named.groupBy("row", "key").agg(F.array_sort(F.collect_list(F.when(sure, F.col("found")))).alias("runs"))
+    found = gathered.select("key", F.transform(_without_overlaps(F.col("runs")), lambda run: run.dropFields("span")).alias("licences"))
     none = F.array().cast(found.schema["licences"].dataType)
-    return (found.select("key", "licences").unionByName(rows.where(~suspect).select("key", none.alias("licences")))
+    return (found.unionByName(rows.where(~suspect).select("key", none.alias("licences")))
             .withColumnRenamed("key", key))
 
 

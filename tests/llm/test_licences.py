@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 import pytest
 
@@ -34,6 +35,16 @@ def test_unseen_wordings(spark, classifier):
         assert [(x["paragraph"], x["family"]) for x in r["licences"]] == ([(1, family)] if family else [])
 
 
+def test_wrapped_notices_and_titles(spark, classifier):
+    texts = [(family, "\n".join(["A line before.", *textwrap.wrap(notice, width), "", "A line after."]))
+             for family, own in licences.NOTICES.items() for notice in own for width in (40, 76)]
+    texts += [(family, f"# {title}\n\nA line after.") for family, own in licences.TITLES.items() for title in own]
+    texts += [(None, "SPDX-License-Identifier: ISC"), (None, "The teacher told us that the MIT License is shorter than most others are.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: [x["family"] for x in r["licences"]] for r in licences.scan_licences(docs, *classifier).collect()}
+    assert {text: got[i] for i, (_, text) in enumerate(texts)} == {text: [family] if family else [] for family, text in texts}
+
+
 def test_odd_rows(spark, classifier):
     rows = [(1, None), (2, ""), (3, "word " * 100_000 + "\nReleased under the MIT License."), (None, "license"), (3, "x"), (3, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
