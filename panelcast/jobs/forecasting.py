@@ -253,7 +253,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None
 
 def fit_categorical_boosting(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
     """Boosting over target-encoded categorical columns, with early stopping; predicts July 2020."""
-    cand = dict({"learner": "categorical_boosting", "num_trees": 100}, **(candidate or {}))
+    cand = dict({"learner": "categorical_boosting"}, **(candidate or {}))
     t = model_table_before(spark, data_dir, "2020-07-01")
     train = t.where(F.col("period") < F.lit("2020-07-01").cast("date"))
     model = learner_from_candidate(cand).fit(train)
