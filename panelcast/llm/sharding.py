@@ -2,18 +2,22 @@
 
 Linked documents start in even shards. In each round a document asks for the shard where most of its
 neighbours are; moves between two shards are granted as far as they are matched by moves back or by free
-room. Documents without links then fill every shard up to the common size, large ones first.
+room. Rounds end when no document wants to move or moving no longer helps. Documents without links then fill every shard up to the common size, large ones first.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus, running_total, store, unit_hash
 
 SHARDS = 8
-ROUNDS = 6
+# Rounds in a row without a granted move, and without fewer documents that want to move, after which the shards stay.
+BLOCKED_ROUNDS = 6
+IDLE_ROUNDS = 20
 
 
 def _fill(rows: DataFrame, room: list[float], name: str) -> DataFrame:
@@ -36,7 +40,7 @@ def _loads(state: DataFrame, shards: int) -> list[float]:
     return [float(loads.get(k) or 0) for k in range(shards)]
 
 
-def balanced_shards(items: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(items: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Assign ``items`` (id, size) to shards of nearly equal total size, cutting few ``links`` (a, b).
 
     Returns ``id``, ``size``, ``unit`` and ``shard``, one row per item. Ids are unique and not null.
@@ -48,29 +52,39 @@ def balanced_shards(items: DataFrame, links: DataFrame, shards: int = SHARDS, ro
                  .where("a <> b"), "neighbours")
     linked = both.select(F.col("a").alias("id")).distinct()
     state = _fill(items.join(linked, "id"), [1.0] * shards, "linked")
-    for turn in range(rounds):
+    fewest, idle, blocked = float("inf"), 0, 0
+    for turn in count():
         load = _loads(state, shards)
         votes = (both.join(state.select(F.col("id").alias("b"), "shard"), "b")
                  .groupBy("a", "shard").agg(F.count("*").alias("n")))
         wish = votes.groupBy("a").agg(F.max(F.struct("n", -F.col("shard"))).alias("best"), F.map_from_entries(
             F.collect_list(F.struct("shard", "n"))).alias("near"))
-        moves = store(state.join(wish, F.col("id") == F.col("a")).withColumn("to", -F.col("best.col2"))
-                      .where(F.col("best.n") > F.coalesce(F.try_element_at("near", "shard"), F.lit(0)))
-                      # A random half of the documents stays put, else two neighbours could swap places for ever.
-                      .where(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0)
-                      .select("id", "size", "unit", "shard", "to"), "moves")
+        wishes = store(state.join(wish, F.col("id") == F.col("a")).withColumn("to", -F.col("best.col2"))
+                       .where(F.col("best.n") > F.coalesce(F.try_element_at("near", "shard"), F.lit(0)))
+                       # A random half of the documents stays put, else two neighbours could swap places for ever.
+                       .select("id", "size", "unit", "shard", "to", (F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0).alias("moves")), "wishes")
         # One row per pair of shards.
-        flows = {(r["shard"], r["to"]): float(r["bytes"]) for r in
-                 moves.groupBy("shard", "to").agg(F.sum("size").alias("bytes")).collect()}
-        if not flows:
+        asked = wishes.groupBy("shard", "to").agg(F.count("*").alias("n"), F.sum(F.when(F.col("moves"), F.col("size"))).alias("bytes")).collect()
+        waiting = sum(r["n"] for r in asked)
+        fewest, idle = (waiting, 0) if waiting < fewest else (fewest, idle + 1)
+        if not waiting or idle == IDLE_ROUNDS:
             break
+        flows = {(r["shard"], r["to"]): float(r["bytes"]) for r in asked if r["bytes"]}
+        if not flows:
+            continue
         inward = [sum(n for (_, to), n in flows.items() if to == k) for k in range(shards)]
         quota = {(a, b): min(n, flows.get((b, a), 0.0)) + max(capacity - load[b], 0.0) * n / inward[b]
                  for (a, b), n in flows.items()}
         allowed = F.create_map(*[F.lit(x) for (a, b), n in quota.items() for x in (a * shards + b, n)])
-        granted = (running_total(moves, ["shard", "to"], "unit", ["id"], "size", "before")
-                   .where(F.col("before") + F.col("size") <= allowed[F.col("shard") * shards + F.col("to")])
-                   .select("id", "to"))
+        granted = store(running_total(wishes.where("moves"), ["shard", "to"], "unit", ["id"], "size", "before")
+                        .where(F.col("before") + F.col("size") <= allowed[F.col("shard") * shards + F.col("to")])
+                        .select("id", "to"), "granted")
+        if granted.isEmpty():
+            blocked += 1
+            if blocked == BLOCKED_ROUNDS:
+                break
+            continue
+        blocked = 0
         state = store(state.join(granted, "id", "left")
                       .select("id", "size", "unit", F.coalesce("to", "shard").alias("shard")), "linked")
     free = items.join(linked, "id", "left_anti")

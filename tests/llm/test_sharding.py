@@ -27,6 +27,13 @@ def test_a_group_larger_than_a_shard_spreads(spark):
     assert sum(loads) == 1000 and max(loads) - min(loads) <= 2
 
 
+def test_linked_pairs_end_together(spark):
+    items = spark.range(6000).select("id", F.lit(10).alias("size"))
+    links = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 2000).alias("b"))
+    shard = {r["id"]: r["shard"] for r in sharding.balanced_shards(items, links, shards=4).collect()}
+    assert [i for i in range(2000) if shard[i] != shard[i + 2000]] == []
+
+
 def test_no_links_and_no_rows(spark):
     items = spark.createDataFrame([(1, 5), (2, 1), (3, 1)], "id long, size long")
     none = spark.createDataFrame([], "a long, b long")
