@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import pandas as pd
@@ -46,11 +46,12 @@ _SPELLED = ({word: str(digit) for words in DIGIT_WORDS for digit, word in enumer
 _any = lambda words: "(?:" + "|".join(sorted(words, key=len, reverse=True)) + ")"
 _SPELLED_WORD = re.compile(_any(_SPELLED), re.IGNORECASE)
 _SPELLED_NUMBER = re.compile(rf"\b{_any(_SPELLED)}(?:[\x20,-]{{1,3}}{_any(_SPELLED)}){{{LEAST_SPELLED - 1},}}\b", re.IGNORECASE)
-_AT = re.compile(rf"\x20{{0,3}}[(\[{{<]\x20?(?:{_any(AT_WORDS)}|@)\x20?[)\]}}>]\x20{{0,3}}"
-                 rf"|(?<=\w)\x20{{1,3}}{_any(AT_WORDS)}\x20{{1,3}}(?=[A-Za-z0-9-]{{1,63}}\x20{{0,3}}[(\[{{<]?\x20?{_any(DOT_WORDS)}\b)",
-                 re.IGNORECASE)
-_DOT = re.compile(rf"\x20{{0,3}}[(\[{{<]\x20?(?:{_any(DOT_WORDS)}|\.)\x20?[)\]}}>]\x20{{0,3}}"
-                  rf"|(?<=\w)\x20{{1,3}}{_any(DOT_WORDS)}\x20{{1,3}}(?=\w)", re.IGNORECASE)
+_bracketed = lambda words, sign: re.compile(rf"[(\[{{<]\x20?(?:{_any(words)}|{re.escape(sign)})\x20?[)\]}}>]", re.IGNORECASE)
+_BRACKETED_AT, _BRACKETED_DOT = _bracketed(AT_WORDS, "@"), _bracketed(DOT_WORDS, ".")
+# "at" alone is ordinary prose unless a spelled dot follows the next word.
+_SPOKEN_AT = re.compile(rf"\x20{_any(AT_WORDS)}\x20{{1,3}}(?=[A-Za-z0-9-]{{1,63}}"
+                        rf"(?:\x20{{1,3}}|\x20?[(\[{{<]\x20?){_any(DOT_WORDS)}\b)", re.IGNORECASE)
+_SPOKEN_DOT = re.compile(rf"\x20{_any(DOT_WORDS)}\x20{{1,3}}(?=\w)", re.IGNORECASE)
 
 Span = tuple[int, int]
 Edit = tuple[int, int, str]
@@ -96,7 +97,16 @@ def plain_character(character: str) -> str:
     return character
 
 
+def _invisible(text: str) -> Iterator[Edit]:
+    if not text.isascii() and any(c in text for c in INVISIBLE):
+        yield from ((i, i + 1, "") for i, c in enumerate(text) if c in INVISIBLE)
+
+
 def _spelled_numbers(text: str) -> Iterator[Edit]:
+    # All words of a spelled number but the first and the last stand alone.
+    words = text.lower().replace("-", " ").replace(",", " ").split()
+    if sum(map(_SPELLED.__contains__, words)) < LEAST_SPELLED - 2:
+        return
     for number in _SPELLED_NUMBER.finditer(text):
         words = list(_SPELLED_WORD.finditer(text, *number.span()))
         if sum(_SPELLED[w[0].lower()].isdigit() for w in words) >= LEAST_SPELLED:
@@ -106,12 +116,25 @@ def _spelled_numbers(text: str) -> Iterator[Edit]:
                     yield word.end(), after.start(), ""
 
 
-TRANSDUCERS = (
-    lambda text: ((i, i + 1, "") for i, c in enumerate(text) if c in INVISIBLE) if any(c in text for c in INVISIBLE) else (),
-    _spelled_numbers,
-    lambda text: ((*m.span(), "@") for m in _AT.finditer(text)),
-    lambda text: ((*m.span(), ".") for m in _DOT.finditer(text)),
-)
+def _signs(pattern: re.Pattern, sign: str) -> Callable[[str], Iterator[Edit]]:
+    """Puts ``sign`` in place of every match and the spaces next to it."""
+    def edits(text: str) -> Iterator[Edit]:
+        free = 0
+        for match in pattern.finditer(text):
+            start, end = match.span()
+            while start > free and text[start - 1] == " ":
+                start -= 1
+            while text[end:end + 1] == " ":
+                end += 1
+            if start >= free:
+                yield start, end, sign
+                free = end
+
+    return edits
+
+
+TRANSDUCERS = (_invisible, _spelled_numbers, _signs(_BRACKETED_AT, "@"), _signs(_SPOKEN_AT, "@"),
+               _signs(_BRACKETED_DOT, "."), _signs(_SPOKEN_DOT, "."))
 
 
 class Rewritten:

@@ -47,6 +47,7 @@ def test_disguises_are_mapped_back():
     cases = {
         "write to ana (at) mail [dot] example [dot] org today": ("email", "ana (at) mail [dot] example [dot] org"),
         "or ana dot b at mail dot org.": ("email", "ana dot b at mail dot org"),
+        "ana at mail [dot] org": ("email", "ana at mail [dot] org"),
         "ana@mail dot org, please": ("email", "ana@mail dot org"),
         "écrire à ana arobase courrier point fr !": ("email", "ana arobase courrier point fr"),
         "k\u200bim@ma\u200bil.org!": ("email", "k\u200bim@ma\u200bil.org"),
