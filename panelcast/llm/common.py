@@ -14,9 +14,8 @@ from panelcast.session import checkpoint_base
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BLOCKS = 1024
-# Whole texts can be long, so few rows at a time go to Python while a table is stored.
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXT_ROWS = 1000
+# Whole texts can be long, so few rows and bytes at a time go to Python while a table is stored.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +30,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_base(spark)}/corpus-{uuid.uuid4().hex}/{name}"
-    usual = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, min(int(usual), TEXT_ROWS) if int(usual) > 0 else TEXT_ROWS)
+    usual = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    for name, limit in BATCH_LIMITS.items():
+        spark.conf.set(name, limit)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(BATCH_ROWS, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

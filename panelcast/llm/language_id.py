@@ -9,12 +9,11 @@ context one byte shorter; a byte never seen costs 8 bits. The language with the
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus, text_blocks, unit_hash
@@ -22,7 +21,6 @@ from panelcast.llm.common import read_corpus, text_blocks, unit_hash
 CONTEXT_BYTES = 3
 TRAINING_DOCS_PER_LANGUAGE = 600
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK_BYTES = 1 << 19
 PAD = b"\n" * CONTEXT_BYTES
 
@@ -139,23 +137,16 @@ def fit_context_trees(examples: DataFrame, text: str = "text", lang: str = "lang
                          for name, own in counted.groupby("lang")})
 
 
-def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row of ``docs``.
-
-    ``score`` is the probability of the predicted language when all are equally likely beforehand.
-    Null texts and texts without a letter are ``und`` with score 0, as is every text when ``trees``
-    knows no language. Ties go to the first language by name. Columns of these names are replaced.
-    """
-    added = ["lang_pred", "score", "bits_per_byte"]
-    docs = docs.drop(*added)
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+def language_of(text: Column | str, trees: ContextTrees) -> Column:
+    """``lang_pred``, ``score`` and ``bits_per_byte`` of a text column, as one structure; see :func:`predict_language`."""
+    model = SparkSession.active().sparkContext.broadcast(trees)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         trees = model.value
         names = np.array([*trees.languages, UNDETERMINED], dtype=object)
         for part in parts:
-            texts = (t.lower() if t and trees.languages and LETTER.search(t) else None for t in part)
+            texts = (t.lower() if t and trees.languages and any(map(str.isalpha, t)) else None for t in part)
             best = np.full(len(part), len(names) - 1)
             score, rate = np.zeros(len(part)), np.zeros(len(part))
             for start, block in text_blocks(texts, BLOCK_BYTES):
@@ -169,8 +160,18 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -
             yield pd.DataFrame({"lang_pred": names[best], "score": score, "bits_per_byte": rate})
 
     # A filter on the result would otherwise be pushed below it and score every text once more.
-    scored = predict.asNondeterministic()(F.col(text))
-    return docs.withColumn("_language", scored).select(*docs.columns, "_language.*")
+    return predict.asNondeterministic()(text)
+
+
+def predict_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row of ``docs``.
+
+    ``score`` is the probability of the predicted language when all are equally likely beforehand.
+    Null texts and texts without a letter are ``und`` with score 0, as is every text when ``trees``
+    knows no language. Ties go to the first language by name. Columns of these names are replaced.
+    """
+    docs = docs.drop("lang_pred", "score", "bits_per_byte")
+    return docs.withColumn("_language", language_of(text, trees)).select(*docs.columns, "_language.*")
 
 
 def is_held_out(key: Column) -> Column:

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 # Five standard deviations of the estimate: a true link falls below with a chance of about 3e-7.
 ESTIMATE_MARGIN = 5 * np.sqrt(0.16 / REGISTERS)
 # Buckets up to this size pair their members in a join, larger ones are compared tile by tile.
-SMALL_BUCKET, TILE = 16, 512
+SMALL_BUCKET, TILE, TILE_SHINGLES = 16, 512, 1 << 18
 
 _random = np.random.default_rng(7)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -106,20 +107,21 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """``id``, ``n_shingles``, ``class_id`` (equal for equal sets, null for none) and ``registers``."""
-    def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             sizes, classes, packed = [], [], []
-            for _, block in text_blocks(part["text"].tolist()):
+            for _, block in text_blocks(batch.column("text").to_pylist()):
                 for own in shingle_sets(block, words):
                     sizes.append(len(own))
                     classes.append(int(mix64(own.sum(keepdims=True) ^ mix64(own).sum(keepdims=True)
                                              * np.uint64(_STEP)).view(np.int64)[0]) if len(own) else None)
                     packed.append(registers(own).tobytes() if len(own) else None)
-            yield pd.DataFrame({"id": part["id"], "n_shingles": sizes,
-                                "class_id": pd.array(classes, dtype="Int64"), "registers": packed})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(packed, pa.binary())],
+                ["id", "n_shingles", "class_id", "registers"])
 
-    return docs.mapInPandas(sketch, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, "
-                                    "class_id long, registers binary")
+    return docs.mapInArrow(sketch, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, "
+                                   "class_id long, registers binary")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -133,8 +135,8 @@ def _estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
 def _link_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join the components of large buckets.
 
-    A bucket is dealt into tiles of about ``TILE`` members and every two tiles meet in a group of their
-    own, with their texts. A group returns only links that join two parts, fewer than it has members, so
+    A bucket is dealt into tiles of about ``TILE`` members, fewer if their texts are long, and every two
+    tiles meet in a group of their own, with their texts. A group returns only links that join two parts, fewer than it has members, so
     neither the rows made nor the members gathered in one task follow the square of the bucket. Members
     that also share an earlier band were compared there.
     """
@@ -167,7 +169,7 @@ def _link_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, words:
                         found.append((own[k], own[m]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    tiles = F.ceil(F.greatest(F.col("n") / TILE, F.col("shingles") / TILE_SHINGLES)).cast("int")
     dealt = members.withColumn("tile", F.pmod(F.xxhash64("class_id"), tiles).cast("int"))
     met = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
            .select("bucket", "band", "class_id", "root", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
@@ -235,11 +237,11 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     classes = store(first, "classes")
     slices = F.array(*[F.xxhash64(F.lit(k), F.expr(f"substring(registers, {2 * BAND_REGISTERS * k + 1}, {2 * BAND_REGISTERS})"))
                        for k in range(BANDS)])
-    members = classes.select("class_id", F.posexplode(slices).alias("band", "bucket"))
+    members = classes.select("class_id", "size", F.posexplode(slices).alias("band", "bucket"))
     leaders = (members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("class_id", "bucket"), F.col("class_id").alias("leader"))).alias("first"),
-        F.count("*").alias("n")).where("n > 1").select("bucket", "n", "first.leader"))
-    buckets = store(members.join(leaders, "bucket"), "buckets")
+        F.count("*").alias("n"), F.sum("size").alias("shingles")).where("n > 1").select("bucket", "n", "shingles", "first.leader"))
+    buckets = store(members.drop("size").join(leaders, "bucket"), "buckets")
     # The text of each class that shares a bucket, from its first document.
     shared = store(classes.select("id", "class_id").join(buckets.select("class_id").distinct(), "class_id"), "shared")
     texts = store(join_small(docs, shared, "id", materialize=False), "texts")
@@ -272,7 +274,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     # Buckets of three and more that still hold several components: compare across these, not within.
     parts = (buckets.where("n > 2").join(roots, F.col("class_id") == F.col("node"), "left")
-             .select("bucket", "band", "n", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
+             .select("bucket", "band", "n", "shingles", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
     mixed = parts.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     parts = store(parts.join(mixed.select("bucket"), "bucket"), "parts")
     followers = parts.where("class_id <> leader")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import mix64, read_corpus, text_blocks
 
 SHARPNESS = 1.5
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 SPACE = 0x2581  # pieces write a space as this character
 LITERAL = 0x200000  # marks characters of the text that must not be read as a space
 _KEYS = np.random.default_rng(11).integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,7 +72,8 @@ class PieceLattice:
 
     def _lattice(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end (exclusive) and piece of every edge; pieces below 0 stand for a spelled character."""
-        at, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+        # A text has several edges per character, so they are kept in small numbers.
+        at, node = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), dtype=np.int64)
         starts, stops, pieces = [], [], []
         depth = 0
         while len(at):
@@ -87,7 +88,7 @@ class PieceLattice:
                 alone = piece < 0
                 starts.append(at[alone])
                 stops.append(at[alone] + 1)
-                pieces.append(-1 - chars[at[alone]])
+                pieces.append((-1 - chars[at[alone]]).astype(np.int32))
             whole = piece >= 0
             starts.append(at[whole])
             stops.append(at[whole] + depth + 1)
@@ -119,8 +120,8 @@ class PieceLattice:
         weight = np.where(spelled, self.byte_weight * self._utf8_length((-1 - piece) & (LITERAL - 1)),
                           self.weight[np.maximum(piece, 0)])
         # All edges that end at the same place in their words are summed at once.
-        place = (np.arange(len(chars)) - np.repeat(first, lengths))[stop - 1]
-        order = np.lexsort((stop, place))
+        place = (np.arange(len(chars)) - np.repeat(first, lengths)).astype(np.int32)[stop - 1]
+        order = np.lexsort((stop, place)).astype(np.int32)
         start, stop, piece, weight, place = (x[order] for x in (start, stop, piece, weight, place))
         origin = np.zeros(len(chars) + 1, dtype=bool)
         origin[first] = True
@@ -140,7 +141,8 @@ class PieceLattice:
             reached[stop[a:b][heads]] = top + np.log(total)
             sums = share.cumsum()
             running[a:b] = (sums - np.where(heads > 0, sums[heads - 1], 0.0)[group]) / total[group]
-        order = np.argsort(stop, kind="stable")
+        del weight, place, spelled
+        order = np.argsort(stop, kind="stable").astype(np.int32)
         first_edge = np.searchsorted(stop[order], np.arange(len(chars) + 2))
         return first, last, first_edge, start[order], piece[order], running[order]
 

@@ -41,7 +41,7 @@ def test_code_lengths_match_a_walk_of_the_tree():
 
 def test_odd_rows(spark):
     rows = [(1, "the cat sat on the mat", "en"), (2, "le chat est sur la table", "fr"), (3, None, "en"),
-            (4, "", "fr"), (5, "123 --- 456", None), (6, "the mat " * 50_000, None), (None, "le chat", None)]
+            (4, "", "fr"), (5, "² ½ 12 --- 456", None), (6, "the mat " * 50_000, None), (None, "le chat", None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, score string")
     got = lid.predict_language(docs, lid.fit_context_trees(docs))
     by_id = {r["doc_id"]: r for r in got.collect()}

@@ -90,3 +90,9 @@ def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in nc.near_copy_groups(docs, words=4).collect()}
     assert got == brute_force(rows, 4, 80)
+
+
+def test_null_ids_leave_large_ids_alone(spark):
+    big = 2**53 + 1
+    docs = spark.createDataFrame([(big, "a b c"), (None, "x y z"), (big + 1, None)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"]: r["component_id"] for r in nc.near_copy_groups(docs).collect()} == {big: big, None: None, big + 1: big + 1}
