@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus, store
-from panelcast.llm.language_id import UNDETERMINED, fit_context_trees, predict_language
+from panelcast.llm.language_id import UNDETERMINED, fit_context_trees, language_of
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_copies import near_copy_groups
 from panelcast.llm.sampled_pieces import default_model, encode_sampled
@@ -22,9 +22,10 @@ PLAIN_BITS_PER_BYTE = 8.0
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled documents teach, with the predicted ``lang``."""
-    found = predict_language(docs, fit_context_trees(read_corpus(spark, sf_dir, "documents")))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < PLAIN_BITS_PER_BYTE))
-    return kept.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    trees = fit_context_trees(read_corpus(spark, sf_dir, "documents"))
+    found = docs.withColumn("_language", language_of("text", trees))
+    kept = found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.bits_per_byte") < PLAIN_BITS_PER_BYTE))
+    return kept.select(*[F.col("_language.lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
