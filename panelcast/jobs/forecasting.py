@@ -23,6 +23,7 @@ from panelcast.plans.features import backtest_folds
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
 from panelcast.plans.learners import (LEARNERS, MLModel, TreeLearner, assemble, feature_columns, in_fixed_order, last_value_plus,
                                       learner_from_candidate, load_model)
+from panelcast.session import checkpointed
 from panelcast.sources.feed import volume_panel
 from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
 
@@ -283,11 +284,14 @@ def score_saved_model(spark: SparkSession, data_dir: str, learner: TreeLearner |
 # --------------------------------------------------------------------------------------------
 # Walk-forward backtest, horizon forecast, parameter search
 # --------------------------------------------------------------------------------------------
-def run_backtest(table: DataFrame, learner, state_root: str, months=BACKTEST_MONTHS, feedback: str = "recursive") -> DataFrame:
+def run_backtest(table: DataFrame, learner, state_root: str, months=BACKTEST_MONTHS, feedback: str = "recursive",
+                 vectors: DataFrame | None = None) -> DataFrame:
     """Month loop over the backtest months; the true targets of those months are hidden from
-    every fit and feature and used only to score. Returns period, n_scored, mse, mae."""
+    every fit and feature and used only to score. Returns period, n_scored, mse, mae.
+
+    ``vectors`` are the learner's feature vectors of the rows before the first month, if they exist already."""
     actuals = table.where(F.col("period") >= F.trunc(F.lit(months[0]).cast("date"), "month")).select("merchant_id", "period", "volume")
-    res = run_month_loop(table, months, learner, feedback, state_root)
+    res = run_month_loop(table, months, learner, feedback, state_root, vectors=vectors)
     errs = scoring_errors(res.predictions, actuals)
     return monthly_errors(errs).select("period", F.col("n").alias("n_scored"), "mse", "mae")
 
@@ -320,23 +324,26 @@ def rank_candidates(spark: SparkSession, table: DataFrame, candidates: DataFrame
     Names are checked before any fit; unknown names get valid 0 and null metrics and rank.
     Each finished candidate is written under ``root`` and skipped when the search reruns.
     Candidates run concurrently: a tree fit spends much of its time in driver-side split
-    selection, so several fits share the cluster well.
+    selection, so several fits share the cluster well. The feature vectors of the months before the
+    first fold are equal for all candidates but those of categorical boosting, so they are made once.
     """
     cands = [r.asDict() for r in candidates.collect()]
     valid = [c for c in cands if c["learner"] in LEARNERS]
     learners = {c["candidate_id"]: learner_from_candidate(c) for c in valid}
+    open_candidates = [c for c in valid if not table_exists(spark, root, f"candidate_{c['candidate_id']}")]
+    sharing = [learner for c in open_candidates if (learner := learners[c["candidate_id"]]).reuses_vectors]
+    before = table.where(F.col("period") < F.trunc(F.lit(months[0]).cast("date"), "month"))
+    shared = checkpointed(sharing[0].vectors(before)) if sharing else None
 
     def run(c: dict) -> None:
-        name = f"candidate_{c['candidate_id']}"
-        if table_exists(spark, root, name):
-            return
-        metrics = run_backtest(table, learners[c["candidate_id"]], f"{root}/{name}_state", months)
+        name, learner = f"candidate_{c['candidate_id']}", learners[c["candidate_id"]]
+        metrics = run_backtest(table, learner, f"{root}/{name}_state", months, vectors=shared if learner.reuses_vectors else None)
         summary = mean_errors(metrics.withColumnRenamed("n_scored", "n")).select(
             F.lit(c["candidate_id"]).cast("long").alias("candidate_id"), "mean_mae", "mean_mse")
         write_table(summary, root, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run, valid))
+        list(pool.map(run, open_candidates))
     ids = spark.createDataFrame([(c["candidate_id"], int(c["learner"] in LEARNERS)) for c in cands], "candidate_id long, valid int")
     if valid:
         results = None

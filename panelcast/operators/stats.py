@@ -14,7 +14,6 @@ import functools
 import math
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,8 +121,23 @@ def safe_correlation(x: str, y: str) -> Column:
 # ---------------------------------------------------------------------------------------------
 # Exact order statistics and percentiles
 # ---------------------------------------------------------------------------------------------
-_SKETCH_ACCURACY = 10000
-_GRID = 200
+_DIGIT_BITS = 16
+_MANTISSA = 2.0**52
+_SMALLEST_NORMAL, _SMALLEST = 2.0**-1022, 2.0**-1074
+
+
+def ordered_bits(x: Column) -> Column:
+    """The bits of a double as a long that sorts like the number; NaN comes last, both zeros are 0."""
+    size = F.abs(x)
+    guess = F.least(F.floor(F.log2(size)), F.lit(1023))
+    # The logarithm can be one off next to a power of two; scaling by powers of two is exact.
+    scaled = size / F.pow(F.lit(2.0), guess)
+    exponent = guess + F.when(scaled >= 2, 1).when(scaled < 1, -1).otherwise(0)
+    fraction = F.when(scaled >= 2, scaled / 2).when(scaled < 1, scaled * 2).otherwise(scaled) - 1
+    bits = (F.when(size < _SMALLEST_NORMAL, (size / _SMALLEST).cast("long"))
+            .when(F.isnan(size), F.lit(0x7FF8 << 48)).when(size == float("inf"), F.lit(0x7FF0 << 48))
+            .otherwise((exponent + 1023) * F.lit(1 << 52) + (fraction * _MANTISSA).cast("long")))
+    return F.when(x < 0, -bits).otherwise(bits)
 
 
 def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value: str = "_x",
@@ -131,87 +145,43 @@ def order_statistics(values: DataFrame, targets: DataFrame, by: list[str], value
     """Exact order statistics: for each row of ``targets`` (``by`` columns and 0-based rank ``_r``)
     the value at that rank of the group's ascending ``value``.
 
-    Each target keeps an open bracket (lo, hi) of candidate values, the number of values at or
-    below lo and the number inside. While a bracket holds more than ``pick_limit`` values, one
-    approximate-quantile pass and one exact counting pass shrink it about a hundredfold (ties at
-    a bracket edge are resolved exactly by the counts). Small brackets are finished with a ranked
-    window over at most ``pick_limit`` rows per target.
+    Groups of more than ``pick_limit`` values are narrowed down by their values' ordered bits, 16 at a
+    time: one pass counts the values of every bucket, the counts tell which bucket holds each rank, and only
+    the values of these buckets go on. A value meets its bucket, never the targets, and four passes tell any
+    two numbers apart. Buckets that are small enough are ranked directly.
     """
     if not by:
         values, targets, by = values.withColumn("_grp", F.lit(0)), targets.withColumn("_grp", F.lit(0)), ["_grp"]
         return order_statistics(values, targets, by, value, pick_limit).drop("_grp")
     x = values.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    sizes = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
-    state = targets.join(sizes, by, "inner").select(
-        *by, "_r", F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi"),
-        F.lit(0).cast("long").alias("_base"), "_m", F.lit(None).cast("double").alias("_ans"),
-    ).where((F.col("_r") >= 0) & (F.col("_r") < F.col("_m")))
-    largest = sizes.agg(F.max("_m")).first()[0] or 0
+    sizes = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    x = x.withColumn("_bucket", F.lit(0).cast("long"))
+    # Where each rank lies: its bucket, its rank there and the bucket's size.
+    open_ranks = targets.join(sizes, by).where((F.col("_r") >= 0) & (F.col("_r") < F.col("_n"))).select(
+        *by, "_r", F.lit(0).cast("long").alias("_bucket"), F.col("_r").alias("_inner"), "_n")
+    bucket, done = [*by, "_bucket"], None
     if largest > pick_limit:
-        x = x.persist(StorageLevel.MEMORY_AND_DISK)
-        state = checkpointed(state)
-
-    def in_bracket(df: DataFrame) -> DataFrame:
-        return df.where((F.col("_lo").isNull() | (F.col("_x") > F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_x") < F.col("_hi"))))
-
-    def join_x(st: DataFrame) -> DataFrame:
-        # Targets are few (groups x requested ranks); broadcast them once their count is checked.
-        return join_small(x, st, by, "inner")
-
-    keys = by + ["_r"]
-    while largest > pick_limit:
-        big = state.where(F.col("_ans").isNull() & (F.col("_m") > pick_limit))
-        if big.limit(1).count() == 0:
+        x = checkpointed(x.withColumn("_bits", ordered_bits(F.col("_x"))))
+    for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        if largest <= pick_limit:
             break
-        grid = [i / _GRID for i in range(_GRID + 1)]
-        # One sketch per distinct bracket: targets that share a bracket (all of a group's
-        # targets in the first round) share the pass.
-        brackets = big.select(*by, "_lo", "_hi").distinct()
-        inside = in_bracket(join_small(x, brackets, by, "inner"))
-        sketch = inside.groupBy(*by, "_lo", "_hi").agg(F.percentile_approx("_x", grid, _SKETCH_ACCURACY).alias("_g"))
-        pos = (F.col("_r") - F.col("_base") + 0.5) / F.col("_m") * _GRID
-        ia = F.greatest(F.floor(pos) - 1, F.lit(0)).cast("int") + 1
-        ib = F.least(F.ceil(pos) + 1, F.lit(_GRID)).cast("int") + 1
-        shared = by + ["_lo", "_hi"]
-        sketch = sketch.select(*[F.col(c).alias(f"_s{c}") for c in shared], "_g")
-        cond = F.lit(True)
-        for c in shared:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"_s{c}"))
-        cand = big.join(sketch, cond).select(*big.columns, F.element_at("_g", ia).alias("_a"), F.element_at("_g", ib).alias("_b"))
-        counted = in_bracket(join_x(cand.select(*keys, "_lo", "_hi", "_a", "_b")))
-        counts = counted.groupBy(*keys).agg(
-            F.count_if(F.col("_x") < F.col("_a")).alias("_lta"), F.count_if(F.col("_x") <= F.col("_a")).alias("_lea"),
-            F.count_if(F.col("_x") < F.col("_b")).alias("_ltb"), F.count_if(F.col("_x") <= F.col("_b")).alias("_leb"),
-        )
-        c = cand.join(counts, keys)
-        rr = F.col("_r") - F.col("_base")
-        found_a = (F.col("_lta") <= rr) & (rr < F.col("_lea"))
-        found_b = (F.col("_ltb") <= rr) & (rr < F.col("_leb"))
-        between = (F.col("_lea") <= rr) & (rr < F.col("_ltb"))
-        below = rr < F.col("_lta")
-        updated = c.select(
-            *by, "_r",
-            F.when(found_a | found_b | below, F.col("_lo")).when(between, F.col("_a")).otherwise(F.col("_b")).alias("_lo"),
-            F.when(found_a | found_b, F.col("_hi")).when(between, F.col("_b")).when(below, F.col("_a")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(found_a | found_b | below, F.col("_base")).when(between, F.col("_base") + F.col("_lea"))
-            .otherwise(F.col("_base") + F.col("_leb")).alias("_base"),
-            F.when(found_a | found_b, F.col("_m")).when(between, F.col("_ltb") - F.col("_lea")).when(below, F.col("_lta"))
-            .otherwise(F.col("_m") - F.col("_leb")).alias("_m"),
-            F.when(found_a, F.col("_a")).when(found_b, F.col("_b")).alias("_ans"),
-        )
-        rest = state.join(big.select(*keys), keys, "left_anti")
-        state = checkpointed(rest.unionByName(updated))
-
-    done = state.where(F.col("_ans").isNotNull()).select(*keys, F.col("_ans").alias("_v"))
-    small = state.where(F.col("_ans").isNull())
-    w = Window.partitionBy(*keys).orderBy("_x")
-    picked = (
-        in_bracket(join_x(small))
-        .withColumn("_i", F.row_number().over(w) - 1)
-        .where(F.col("_i") == F.col("_r") - F.col("_base"))
-        .select(*keys, F.col("_x").alias("_v"))
-    )
-    return done.unionByName(picked)
+        x = x.withColumn("_next", F.shiftright("_bits", shift))
+        counts = x.groupBy(*bucket, "_next").agg(F.count(F.lit(1)).alias("_count"), F.min("_x").alias("_low"), F.max("_x").alias("_high"))
+        before = F.sum("_count").over(Window.partitionBy(*bucket).orderBy("_next")) - F.col("_count")
+        placed = open_ranks.join(counts.withColumn("_before", before), bucket).where(
+            (F.col("_inner") >= F.col("_before")) & (F.col("_inner") < F.col("_before") + F.col("_count")))
+        placed = checkpointed(placed.select(*by, "_r", F.col("_next").alias("_bucket"), (F.col("_inner") - F.col("_before")).alias("_inner"),
+                                            F.col("_count").alias("_n"), "_low", "_high"))
+        found = placed.where("_low = _high").select(*by, "_r", F.col("_low").alias("_v"))
+        done = found if done is None else done.unionByName(found)
+        open_ranks = placed.where("_low <> _high").drop("_low", "_high")
+        largest = open_ranks.agg(F.max("_n")).first()[0] or 0
+        x = join_small(x.drop("_bucket").withColumnRenamed("_next", "_bucket"), open_ranks.select(*bucket).distinct(), bucket,
+                       "left_semi", materialize=False)
+    ranked = x.select(*bucket, "_x", (F.row_number().over(Window.partitionBy(*bucket).orderBy("_x")) - 1).cast("long").alias("_inner"))
+    picked = open_ranks.join(ranked, [*bucket, "_inner"]).select(*by, "_r", F.col("_x").alias("_v"))
+    return picked if done is None else done.unionByName(picked)
 
 
 def exact_percentiles(df: DataFrame, value: str, qs: list[float], by: list[str] | None = None,

@@ -71,7 +71,7 @@ def test_forest_predictions_ignore_held_out_month(spark):
     assert all(lo <= r.prediction <= hi for r in a)
 
 
-def test_rank_candidates(spark, sf_tiny):
+def test_rank_candidates(spark, sf_tiny, monkeypatch):
     from panelcast.jobs.features import model_table_stage
     from panelcast.jobs.forecasting import rank_candidates
 
@@ -83,10 +83,13 @@ def test_rank_candidates(spark, sf_tiny):
     )
     root = f"{checkpoint_base(spark)}/search-test-{uuid.uuid4().hex}"
     months = month_ends("2020-06-30", 2)
+    made, vectors = [], TreeLearner.vectors
+    monkeypatch.setattr(TreeLearner, "vectors", lambda self, rows: made.append(rows.agg(F.min("period")).first()[0]) or vectors(self, rows))
     got = {r.candidate_id: r for r in rank_candidates(spark, table, cands, root, 2, months).collect()}
     assert got[3].valid == 0 and got[3].rank is None and got[3].mean_mae is None
     assert {got[1].rank, got[2].rank} == {1, 2}
     assert all(got[i].mean_mae >= 0 and got[i].mean_mse >= 0 for i in (1, 2))
+    assert sum(first is not None and first < dt.date(2020, 6, 1) for first in made) == 1  # the history's vectors
     again = {r.candidate_id: r for r in rank_candidates(spark, table, cands, root, 2, months).collect()}
     assert again[1].mean_mae == got[1].mean_mae
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from panelcast.operators.evaluation import fold_metrics, forecasts_wide, mean_fo
 from panelcast.operators.registry import clean_registry
 from panelcast.operators.repair import repair_from_neighbours, repair_negatives
 from panelcast.operators.sampling import draw_with_replacement, sample_rows
-from panelcast.operators.stats import exact_percentiles, mean_interval, t_critical
+from panelcast.operators.stats import exact_percentiles, mean_interval, ordered_bits, t_critical
 from panelcast.operators.timeseries import future_rows, lag_columns, volume_lag_features, zero_to_null
 from panelcast.plans.cleaning import merchant_volume_stats
 
@@ -93,6 +94,26 @@ def test_mean_interval(spark, offset, low, high):
     assert out[2].ci_low is None and out[3].ci_high is None
 
 
+def test_ordered_bits_sort_like_the_numbers(spark):
+    import struct
+
+    rng = random.Random(8)
+    near = [2.0**k * f for k in (-1074, -1022, -3, 0, 1, 52, 1000) for f in (1, 1 + 2**-52, 1 - 2**-53, 1.5)]
+    values = near + [struct.unpack("d", rng.randbytes(8))[0] for _ in range(2000)] + [0.0, 5e-324, 1.7976931348623157e308, float("inf")]
+    values = [v for v in values if v == v]
+    df = spark.createDataFrame([(v * s,) for v in values for s in (1, -1)], "v double")
+    for v, bits in df.select("v", ordered_bits(F.col("v"))).collect():
+        assert bits == (struct.unpack("q", struct.pack("d", abs(v)))[0] * (-1 if v < 0 else 1)), v
+
+
+def test_percentiles_of_close_and_repeated_values(spark):
+    rng = random.Random(3)
+    values = [1.0 + rng.randrange(50) * 2**-52 for _ in range(400)] + [-7.5] * 200 + [rng.uniform(-1e9, 1e9) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r["q"]: r["value"] for r in exact_percentiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0], pick_limit=5).collect()}
+    assert got == {q: pytest.approx(float(np.quantile(values, q)), rel=1e-15) for q in got} and len(got) == 6
+
+
 def test_exact_percentiles_against_numpy(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.normal(size=700).round(1), np.full(300, 2.0)])
