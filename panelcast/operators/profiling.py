@@ -8,13 +8,18 @@ so no column's values gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.joins import join_small
 from panelcast.operators.stats import exact_percentiles
 
+# Values in one bitmap, and the widest gap between values, on average, at which bitmaps are still small.
+BITMAP_BITS, BITMAP_SPREAD = 32_768, 64
+
 
 def table_overview(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: position, SQL type, row count, non-null and null counts."""
@@ -35,16 +40,40 @@ def table_overview(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _dense_columns(df: DataFrame) -> list[str]:
+    """Whole-number and date columns whose values fill their range so well that a bitmap is small."""
+    whole = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegralType, T.DateType))]
+    if not whole:
+        return []
+    number = {c: _whole_number(df, c) for c in whole}
+    stats = df.agg(*[F.struct(F.count(x), F.min(x), F.max(x)) for x in number.values()]).first()
+    return [c for c, (n, low, high) in zip(whole, stats, strict=True) if n and high - low < BITMAP_SPREAD * n + BITMAP_BITS]
+
+
+def _whole_number(df: DataFrame, column: str) -> Column:
+    x = F.col(f"`{column}`")
+    return F.unix_date(x) if isinstance(df.schema[column].dataType, T.DateType) else x.cast("long")
+
+
 def distinct_counts(df: DataFrame, table_name: str, combos: dict[str, list[str]] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column (and per named column combination)."""
-    aggs = [F.count_distinct(F.col(c)).alias(c) for c in df.columns]
-    for name, cols in (combos or {}).items():
-        aggs.append(F.count_distinct(*[F.col(c) for c in cols]).alias(name))
-    row = df.agg(*aggs)
-    names = list(df.columns) + list(combos or {})
-    return row.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("long").alias("n_distinct")) for n in names])).alias("_c")
-    ).select(F.lit(table_name).alias("table_name"), "_c.column_name", "_c.n_distinct")
+    """Exact distinct non-null values per column (and per named column combination).
+
+    Each column is read and counted on its own, so no row is copied. Dense whole numbers and dates are
+    counted in bitmaps, of which only one per 32,768 neighbouring values is shuffled.
+    """
+    dense = set(_dense_columns(df))
+    counts = []
+    for name, cols in {**{c: [c] for c in df.columns}, **(combos or {})}.items():
+        if name in dense:
+            x = _whole_number(df, name)
+            maps = df.where(x.isNotNull()).groupBy(F.bitmap_bucket_number(x)).agg(
+                F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(x))).alias("n"))
+            count = maps.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_distinct"))
+        else:
+            known = reduce(Column.__and__, [F.col(f"`{c}`").isNotNull() for c in cols])
+            count = df.where(known).select(*[f"`{c}`" for c in cols]).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
+        counts.append(count.select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "n_distinct"))
+    return reduce(DataFrame.unionAll, counts)
 
 
 def column_ranges(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import packed_date_status, parse_packed_date
 from panelcast.operators import encoding as enc
 from panelcast.operators.evaluation import fold_metrics, forecasts_wide, mean_fold_metrics
+from panelcast.operators.profiling import distinct_counts
 from panelcast.operators.registry import clean_registry
 from panelcast.operators.repair import repair_from_neighbours, repair_negatives
 from panelcast.operators.sampling import draw_with_replacement, sample_rows
@@ -264,3 +265,15 @@ def test_nan_free_outputs_for_constant_series(spark):
     df = series(spark, {1: [3, 3, 3]})
     r = mean_interval(merchant_volume_stats(df), 0).first()
     assert r.ci_low is None and not (isinstance(r.mean_volume, float) and math.isnan(r.mean_volume))
+
+
+def test_distinct_counts_with_and_without_bitmaps(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(i % 70_000 - 5, i * 10**12, day + dt.timedelta(days=i % 90), f"t{i % 3}", float(i % 7), None) for i in range(80_000)]
+    rows += [(None, -(2**62), None, None, float("nan"), None), (-(2**15), None, dt.date(1969, 12, 31), "", None, None)]
+    df = spark.createDataFrame(rows, "dense long, sparse long, day date, `a.b` string, x double, empty int")
+    got = {r["column_name"]: r["n_distinct"] for r in distinct_counts(df, "t", {"day,x": ["day", "x"]}).collect()}
+    assert got == {"dense": 70_001, "sparse": 80_001, "day": 91, "a.b": 4, "x": 8, "empty": 0, "day,x": 630}
+    plan = distinct_counts(df, "t")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "bitmap_construct_agg" in plan
+    assert {r["n_distinct"] for r in distinct_counts(df.where("false"), "t").collect()} == {0}
