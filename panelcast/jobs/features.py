@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region, year_month_label
@@ -20,8 +20,9 @@ from panelcast.plans.cleaning import clean_all, repaired_panel
 from panelcast.plans.features import HORIZON, HORIZON_START, feature_changes, features_of, model_table, scoring_table
 from panelcast.session import checkpointed
 from panelcast.sources.feed import active_merchants, volume_panel
-from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
+from panelcast.sources.tables import read_table, replace_parts, table_exists, write_and_reload
 
+FEATURE_BUCKETS = 16
 LATEST_DELIVERY = dt.datetime(2020, 8, 1, tzinfo=dt.timezone.utc)
 
 
@@ -200,21 +201,35 @@ SELECT merchant_id, period, volume, CAST(month(period) AS INTEGER) AS month, CAS
 FROM repaired WINDOW w AS (PARTITION BY merchant_id ORDER BY period)"""
 
 
-def apply_monthly_delivery(spark: SparkSession, data_dir: str, since: dt.datetime = LATEST_DELIVERY) -> DataFrame:
+def merchant_bucket(buckets: int) -> Column:
+    """The part of a table in ``buckets`` parts that holds a merchant's rows."""
+    return F.pmod(F.xxhash64("merchant_id"), F.lit(buckets)).cast("string")
+
+
+def apply_monthly_delivery(spark: SparkSession, data_dir: str, since: dt.datetime = LATEST_DELIVERY,
+                           buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Bring stored lag features up to date with the feed rows loaded from ``since`` on.
 
-    The features of the earlier deliveries are stored first. Only merchants in the new delivery are then
-    recomputed, from the whole feed, so applying a delivery again gives the same table. Returns the merchant
-    months that the delivery added or changed.
+    The features of the earlier deliveries are stored first, in ``buckets`` parts by merchant. Only merchants in
+    the new delivery are then recomputed, from the whole feed, and only their buckets are written again, so
+    applying a delivery again gives the same table. Returns the merchant months that the delivery added or changed.
     """
     root = common.output_root(spark, "monthly_delivery", data_dir)
     feed = common.feed(spark, data_dir)
     is_new = F.col("loaded_at") >= F.lit(since)
-    before = write_and_reload(volume_lag_features(repaired_panel(feed.where(~is_new))), root, "lag_features")
-    delivered = active_merchants(feed.where(is_new))
+    earlier = volume_lag_features(repaired_panel(feed.where(~is_new)))
+    replace_parts(earlier, root, f"lag_features_{buckets}", merchant_bucket(buckets))
+    return update_lag_features(feed, active_merchants(feed.where(is_new)), root, buckets)
+
+
+def update_lag_features(feed: DataFrame, delivered: DataFrame, root: str, buckets: int = FEATURE_BUCKETS) -> DataFrame:
+    """Recompute the ``delivered`` merchants' stored lag features from ``feed``; returns what changed."""
+    spark, name = feed.sparkSession, f"lag_features_{buckets}"
     fresh = write_and_reload(features_of(volume_panel(feed), delivered), root, "delivered_features")
-    table = before.join(delivered, "merchant_id", "left_anti").unionByName(fresh)
-    write_table(table, root, "lag_features")
+    touched = [r[0] for r in fresh.select(merchant_bucket(buckets)).distinct().collect()]
+    before = read_table(spark, root, name, fresh.schema, parts=touched)
+    others = before.join(fresh.select("merchant_id").distinct(), "merchant_id", "left_anti")
+    replace_parts(others.unionByName(fresh), root, name, merchant_bucket(buckets))
     return feature_changes(before, fresh)
 
 

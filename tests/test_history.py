@@ -8,7 +8,7 @@ import pytest
 from panelcast.jobs import cleaning, features, forecasting
 from panelcast.plans.features import backtest_folds, feature_changes
 from panelcast.session import checkpoint_base
-from panelcast.sources.tables import current_version_path, read_input, read_table, write_csv
+from panelcast.sources.tables import current_version_path, read_input, read_table, replace_parts, stored_parts, write_csv
 from tests.compare import assert_same
 
 JAN, FEB, MAR, APR = (dt.date(2020, m, d) for m, d in ((1, 31), (2, 29), (3, 31), (4, 30)))
@@ -39,7 +39,7 @@ def test_delivery_leaves_the_features_of_the_whole_feed(spark, data_root, folder
     changes = features.apply_monthly_delivery(spark, data_dir)
     root = features.common.output_root(spark, "monthly_delivery", data_dir)
     whole = features.volume_lag_features_job(spark, data_dir)
-    table = read_table(spark, root, "lag_features")
+    table = read_table(spark, root, f"lag_features_{features.FEATURE_BUCKETS}")
     assert table.count() == whole.count() and feature_changes(table, whole, 1e-6).count() == 0
     feed = read_input(spark, data_dir, "monthly_volume").where("volume IS NOT NULL")
     late = feed.where(feed.loaded_at >= "2020-08-01").select("merchant_id", "period").distinct()
@@ -77,3 +77,19 @@ def test_failed_cleaning_leaves_the_previous_tables(spark, sf_tiny, monkeypatch)
     assert current_version_path(spark, parent, name) == first
     for table in ("volume_clean", "registry_clean", "estimate_audit"):
         assert read_table(spark, first, table).count() > 0
+
+
+def test_an_update_writes_only_buckets_with_delivered_merchants(spark, sf_tiny):
+    root = f"{checkpoint_base(spark)}/buckets-{uuid.uuid4().hex}"
+    feed = read_input(spark, sf_tiny, "monthly_volume")
+    whole = features.volume_lag_features_job(spark, sf_tiny)
+    replace_parts(whole.where("period < '2020-07-01'"), root, "lag_features_16", features.merchant_bucket(16))
+    before = stored_parts(spark, root, "lag_features_16")
+    merchant = whole.where("period = '2020-07-31' AND merchant_id <> 4242").select("merchant_id").orderBy("merchant_id").limit(1)
+    changes = features.update_lag_features(feed, merchant, root, 16)
+    after = stored_parts(spark, root, "lag_features_16")
+    own = merchant.select(features.merchant_bucket(16)).first()[0]
+    assert {k for k in after if after[k] != before[k]} == {own} and len(after) == 16
+    assert changes.where("change = 'added'").count() == 1
+    stored = read_table(spark, root, "lag_features_16")
+    assert stored.count() == whole.where("period < '2020-07-01'").count() + 1

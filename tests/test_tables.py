@@ -1,13 +1,17 @@
 """Stage tables: atomic replacement and faithful round trips."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.session import checkpoint_base
-from panelcast.sources.tables import read_csv_typed, read_table, write_table
+from panelcast.jobs.upkeep import expire_old_versions
+from panelcast.sources import tables
+from panelcast.sources.tables import expire_versions, read_csv_typed, read_table, replace_parts, write_table
 
 # Made-up registry-like rows: accents, decomposed Unicode, spaces, a long value and nulls.
 ROWS = [
@@ -71,3 +75,41 @@ def test_read_csv_typed_keeps_quoted_text_whole(spark, tmp_path):
     (tmp_path / "names.csv").write_text('id,name\n1,"Bar ""Sol""\nand Sons"\n2,plain\n', encoding="utf-8")
     rows = read_csv_typed(spark, str(tmp_path), T.StructType.fromDDL("id int, name string")).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, 'Bar "Sol"\nand Sons'), (2, "plain")]
+
+
+def test_old_versions_expire_and_readers_are_safe(spark):
+    root = f"{checkpoint_base(spark)}/tables-test-{uuid.uuid4().hex}"
+    days = [dt.datetime(2020, month, 1, tzinfo=dt.timezone.utc) for month in (1, 2, 3, 4)]
+    readers = []
+    for i, day in enumerate(days):
+        write_table(spark.range(i + 1), root, "t", published=day)
+        readers.append(read_table(spark, root, "t"))
+    assert expire_old_versions(spark, root, "t", days[-1], dt.timedelta(days=31)).collect() == [
+        (1, days[0].date(), 0, None), (2, days[1].date(), 1, 2), (3, days[2].date(), 1, 3), (4, days[3].date(), 1, 4)]
+    assert [r.count() for r in readers[1:]] == [2, 3, 4]
+    assert not os.path.exists(readers[0].inputFiles()[0].removeprefix("file://"))
+    again = expire_old_versions(spark, root, "t", days[-1], dt.timedelta(days=31)).collect()
+    assert [r.kept for r in again] == [1, 1, 1]
+    # The current version stays at any age, and another process's versions are never touched.
+    late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    tables._written.clear()
+    assert expire_versions(spark, root, "t", late, dt.timedelta(0)) == []
+    assert read_table(spark, root, "t").count() == 4
+
+
+def test_parts_are_replaced_on_their_own(spark):
+    root = f"{checkpoint_base(spark)}/tables-test-{uuid.uuid4().hex}"
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    replace_parts(df, root, "t", F.col("k"))
+    old = read_table(spark, root, "t")
+    replace_parts(spark.createDataFrame([("b", 5), ("c/d", 6)], df.schema), root, "t", F.col("k"))
+    replace_parts(df.where("false"), root, "t", F.col("k"))
+    assert sorted(r.v for r in read_table(spark, root, "t").collect()) == [1, 2, 4, 5, 6]
+    assert [r.v for r in read_table(spark, root, "t", df.schema, parts=["b", "z"]).collect()] == [5]
+    assert read_table(spark, root, "t", df.schema, parts=["z"]).count() == 0
+    # Files that a newer version still uses stay when older versions expire.
+    first = read_table(spark, root, "t", df.schema, parts=["a"])
+    assert len(expire_versions(spark, root, "t", dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(0))) == 2
+    assert first.count() == 2 and sorted(r.v for r in read_table(spark, root, "t").collect()) == [1, 2, 4, 5, 6]
+    with pytest.raises(Exception):
+        old.collect()
