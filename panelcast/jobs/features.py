@@ -152,7 +152,7 @@ SELECT merchant_id, CASE WHEN s_mcc < 0.0005 THEN 'Outro' ELSE mcc END AS mcc,
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[RegistryEncoding, DataFrame]:
-    clean = _clean(spark, data_dir)
+    clean = checkpointed(_clean(spark, data_dir))
     return RegistryEncoder().fit(clean), clean
 
 

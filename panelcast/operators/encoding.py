@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import presets
 from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region
-from panelcast.operators.joins import join_small
+from panelcast.operators.joins import is_small, join_lookup
 from panelcast.operators.stats import exact_percentiles
 from panelcast.session import checkpointed
 from panelcast.sources.tables import read_table, write_table
@@ -119,10 +119,10 @@ def frequent_values(df: DataFrame, thresholds: dict[str, float]) -> DataFrame:
 
 def collapse_rare(df: DataFrame, frequent: DataFrame, cols: list[str], other: str = presets.RARE) -> DataFrame:
     """Values of ``cols`` not in ``frequent`` become ``other``."""
-    out = df
+    out, small = df, is_small(frequent)
     for c in cols:
         keep = frequent.where(F.col("column_name") == c).select(F.col("value").alias(c), F.lit(1).alias(f"_keep_{c}"))
-        out = join_small(out, keep, c, "left", materialize=False).withColumn(
+        out = join_lookup(out, keep, c, "left", small).withColumn(
             c, F.when(F.col(f"_keep_{c}").isNotNull(), F.col(c)).otherwise(F.lit(other))
         ).drop(f"_keep_{c}")
     return out.select(*df.columns)
@@ -138,10 +138,11 @@ def label_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def apply_labels(df: DataFrame, dictionary: DataFrame, cols: list[str]) -> DataFrame:
-    out = df
+    """Replace the values of ``cols`` by their codes; all columns are looked up in one pass over ``df``."""
+    out, small = df, is_small(dictionary)
     for c in cols:
         codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
-        out = join_small(out.withColumn(c, F.col(c).cast("string")), codes, c, "left", materialize=False).withColumn(
+        out = join_lookup(out.withColumn(c, F.col(c).cast("string")), codes, c, "left", small).withColumn(
             c, F.col(f"_code_{c}")).drop(f"_code_{c}")
     return out.select(*df.columns)
 

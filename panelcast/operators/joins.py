@@ -23,6 +23,14 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str =
     ``max_rows`` rows. Pass ``materialize=False`` when ``small`` is already a stored table."""
     if materialize:
         small = checkpointed(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return join_lookup(big, small, on, how, is_small(small, max_rows))
+
+
+def is_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a stored table has few enough rows to be broadcast."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on: str | list[str], how: str, small: bool) -> DataFrame:
+    """Join a lookup that is known to be ``small``, or not: several parts of one counted table need no count each."""
+    return big.join(F.broadcast(lookup) if small else lookup, on, how)
