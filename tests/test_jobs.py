@@ -177,3 +177,31 @@ def test_registry_quarantine_summary(spark, data):
     got = {r.rule: r for r in cleaning.registry_quarantine_summary(spark, data).collect()}
     for rule, g in v.groupby("rule"):
         assert got[rule].n_rows == len(g) and got[rule].n_merchants == g.merchant_id.nunique()
+
+
+def test_estimate_audit_summary(spark, data):
+    table = cleaning.audit_estimates_job(spark, data).toPandas().merge(
+        cleaning.clean_registry(spark, data).select("merchant_id", "size_band").toPandas(), on="merchant_id")
+    got = {r.size_band: r for r in audit.estimate_audit_summary(spark, data).collect()}
+    assert set(got) == set(table.size_band)
+    for band, own in table.groupby("size_band"):
+        r, median = got[band], own["diff"].astype(float).median()
+        assert (r.n_merchants, r.n_in_ci, r.n_under) == (len(own), own.estimate_in_ci.sum(), (own["diff"] < 0).sum())
+        assert r.share_in_ci == pytest.approx(own.estimate_in_ci.mean())
+        assert r.median_diff is None if math.isnan(median) else r.median_diff == pytest.approx(median)
+
+
+def test_activation_delay_histogram(spark, data):
+    delays = features.activation_delay(spark, data).toPandas()["delay"].astype(float).dropna()
+    transformed = features.box_cox_activation_delay(spark, data).toPandas()["transformed"].astype(float).dropna()
+    got = {(r.stage, r.bin): (r.centre, r.n) for r in features.activation_delay_histogram(spark, data).collect()}
+    for stage, values in (("imputed", delays), ("box_cox", transformed)):
+        low = values.min()
+        bins = np.floor(values - low + 0.5).astype(int).value_counts()
+        assert {k: v for (s, k), v in got.items() if s == stage} == {b: (pytest.approx(low + b), n) for b, n in bins.items()}
+
+
+def test_write_stage_tables(spark, data):
+    jobs = {"volume_clean": cleaning.repair_negative_volumes, "registry_clean": cleaning.clean_registry, "estimate_audit": cleaning.audit_estimates_job}
+    got = {r.table_name: r.row_count for r in cleaning.write_stage_tables(spark, data).collect()}
+    assert got == {name: job(spark, data).count() for name, job in jobs.items()}
