@@ -1,4 +1,3 @@
-import re
 import textwrap
 
 import pytest
@@ -12,6 +11,12 @@ CASES = [
     ("This program is licensed under the GNU General Public License, version 3 only.", "GPL"),
     ("Text and pictures are licensed under CC BY-NC 4.0.", "CC-BY-NC"),
     ("Redistribution and use in source and binary forms are permitted provided that the following conditions are met", "BSD"),
+    ("Released under GPLv3 or later.", "GPL"),
+    ("Veröffentlicht unter der MIT-Lizenz.", "MIT"),
+    ("Dieses Werk ist lizenziert unter CC BY 4.0", "CC-BY"),
+    ("Ce logiciel est distribué sous licence Apache.", "Apache"),
+    ("Publié sous licence MIT.", "MIT"),
+    ("This server is licensed under the GNU Affero General Public License, version 3.", "AGPL"),
     ("His pilot license was revoked in the spring.", None),
     ("Permission to land was granted after an hour.", None),
     ("No copyright is claimed on the following list of birds.", None),
@@ -23,10 +28,6 @@ def classifier(spark, sf_small):
     return licences.fit_classifier(spark.read.parquet(f"{sf_small}/documents.parquet"))
 
 
-def test_every_notice_has_a_term():
-    assert all(re.search("|".join(licences.TERMS), n.lower()) for own in licences.NOTICES.values() for n in own)
-
-
 def test_unseen_wordings(spark, classifier):
     rows = [(i, f"A line before.\n{text}\nA line after.", 0) for i, (text, _) in enumerate(CASES)]
     got = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string, row int"), *classifier)
@@ -45,6 +46,24 @@ def test_wrapped_notices_and_titles(spark, classifier):
     assert {text: got[i] for i, (_, text) in enumerate(texts)} == {text: [family] if family else [] for family, text in texts}
 
 
+def test_notice_with_one_word_a_line(spark, classifier):
+    """However many lines a notice is wrapped over, blank ones between them, it is found once."""
+    notice = licences.NOTICES["MIT"][1]
+    text = "A line before.\n\n" + "\n\n".join(notice.split()) + "\nA line after."
+    got = licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"), *classifier).first()
+    assert [x["family"] for x in got["licences"]] == ["MIT"]
+
+
+def test_few_false_alarms_on_paragraphs_with_licence_words(spark, classifier):
+    """Made-up sentences that were not among the examples."""
+    who = ["The city", "Her company", "A judge", "The club", "My uncle", "The ministry", "Our school", "The driver"]
+    what = ["was given a license to sell fish", "asked for permission to film", "lost a copyright dispute", "permitted dogs in the park",
+            "renewed the hunting license", "pays for a software license every year", "redistributed the land among farmers"]
+    texts = [f"{a} {b}." for a in who for b in what]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not [r for r in licences.scan_licences(docs, *classifier).collect() if r["licences"]]
+
+
 def test_odd_rows(spark, classifier):
     rows = [(1, None), (2, ""), (3, "word " * 100_000 + "\nReleased under the MIT License."), (None, "license"), (3, "x"), (3, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
