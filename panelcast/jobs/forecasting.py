@@ -21,6 +21,7 @@ from panelcast.operators.profiling import volume_by_group
 from panelcast.operators.timeseries import lag_columns
 from panelcast.plans.features import backtest_folds
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
+from panelcast.plans.importance import permutation_importance
 from panelcast.plans.learners import (LEARNERS, MLModel, TreeLearner, assemble, feature_columns, in_fixed_order, last_value_plus,
                                       learner_from_candidate, load_model)
 from panelcast.session import checkpointed
@@ -218,17 +219,27 @@ FROM sums s JOIN sums t ON t.period = s.period AND t.level = 'total'"""
 # --------------------------------------------------------------------------------------------
 # Model fits
 # --------------------------------------------------------------------------------------------
+def _forest_and_july(spark: SparkSession, data_dir: str, candidate: dict | None) -> tuple[MLModel, DataFrame]:
+    """A random forest fitted on the months before July 2020, and the July 2020 rows of the model table."""
+    t = model_table_before(spark, data_dir, "2020-07-01")
+    learner = learner_from_candidate(dict(DEFAULT_CANDIDATE, **(candidate or {})))
+    return learner.fit(t.where(F.col("period") < F.lit("2020-07-01").cast("date"))), t.where(in_month(F.col("period"), "2020-07-31"))
+
+
 def fit_random_forest(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
     """Random forest on months before July 2020, predicting every July 2020 model-table row."""
-    cand = dict(DEFAULT_CANDIDATE, **(candidate or {}))
-    t = model_table_before(spark, data_dir, "2020-07-01")
-    july = "2020-07-31"
-    train = t.where(F.col("period") < F.lit("2020-07-01").cast("date"))
-    learner = learner_from_candidate(cand)
-    model = learner.fit(train)
+    model, july = _forest_and_july(spark, data_dir, candidate)
     model.save(common.output_root(spark, "fit_random_forest", data_dir) + "/model")
-    scored = model.predict(t.where(in_month(F.col("period"), july)))
-    return scored.select("merchant_id", "period", F.col("volume").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
+    return model.predict(july).select(
+        "merchant_id", "period", F.col("volume").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
+    """How much the July 2020 error of the random forest grows when one feature's values are dealt out at random.
+
+    Shows what drives the forecasts and which features could go; see :func:`permutation_importance`.
+    """
+    return permutation_importance(*_forest_and_july(spark, data_dir, candidate))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
