@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of texts: equal roots mean equal texts, differing branches locate edits.
 
 The leaves are short runs of words whose ends depend on the words themselves, so an insertion shifts no
-leaf behind it. Leaves hash into paragraphs (lines), paragraphs into sections, sections into the root. Every
+leaf behind it. Long stretches without a space, as in Japanese text, are cut into words at places that their
+bytes choose. Leaves hash into paragraphs (lines), paragraphs into sections, sections into the root. Every
 byte of the text belongs to one leaf.
 """
 
@@ -20,6 +21,9 @@ from panelcast.llm.common import mix64, text_blocks
 LEAF_WORDS = 4
 SECTION_PARAGRAPHS = 4
 LEAF_DIGITS = 6
+LONG_WORD = 40  # bytes; longer words are cut
+CUT_WINDOW = 6  # bytes that decide on a cut behind them
+CUT_DISTANCE = 8  # mean bytes between cuts
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = 0xD1342543DE82EF95
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
@@ -38,6 +42,11 @@ def fingerprint_texts(texts: list[bytes]) -> list[str]:
     sums = np.concatenate([np.zeros(1, np.uint64), (_VALUES[data] * power[:-1]).cumsum(dtype=np.uint64)])
     span = lambda a, b: mix64((sums[b] - sums[a]) * back[a])
     stops = np.flatnonzero((data == 0x20) | (data == 0x0A)) + 1
+    starts = np.concatenate([[0], stops[:-1]])
+    long = stops - starts > LONG_WORD
+    if long.any():
+        places = np.concatenate([np.arange(a + CUT_WINDOW, b) for a, b in zip(starts[long], stops[long])])
+        stops = np.union1d(stops, places[span(places - CUT_WINDOW, places) % np.uint64(CUT_DISTANCE) == 0])
     words = span(np.concatenate([[0], stops[:-1]]), stops)
     line_end = data[stops - 1] == 0x0A
     cut = line_end | (words % np.uint64(LEAF_WORDS) == 0)

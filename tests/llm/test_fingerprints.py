@@ -1,3 +1,5 @@
+import numpy as np
+
 from panelcast.llm import fingerprints as fp
 
 TEXT = "\n".join(f"Paragraph {i} has words number {i * 7} and {i * 13} and some more of them." for i in range(40))
@@ -12,6 +14,15 @@ def test_equal_and_edited_texts():
     assert fp.edited_paragraphs(a, b) == [20] and fp.edited_paragraphs(b, a) == [9, 21]
 
 
+def test_text_without_spaces():
+    """Random Japanese letters, made up for the test."""
+    letters = "".join(chr(0x3042 + i) for i in np.random.default_rng(2).integers(0, 80, 500))
+    edited, inserted = letters[:375] + letters[:125], letters[:100] + "あ" + letters[100:]
+    own, *others = fp.fingerprint_texts([t.encode() for t in (letters, edited, inserted, letters[::-1])])
+    near_edited, near_inserted, near_other = (fp.likeness(own, other) for other in others)
+    assert 0.6 < near_edited < 0.9 and 0.9 < near_inserted < 1 and near_other < 0.1
+
+
 def test_every_byte_counts():
     texts = ["", " ", "\n", "a", "a ", "a\n", " a", "a  b", "a b", "b a", "ab", "é"]
     prints = fp.fingerprint_texts([t.encode() for t in texts])
