@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import month_ordinal, persona_code, size_band_code, state_region, year_month_label
@@ -17,7 +17,8 @@ from panelcast.operators.encoding import RegistryEncoder, RegistryEncoding
 from panelcast.operators.repair import repair_negatives
 from panelcast.operators.timeseries import future_rows, volume_lag_features
 from panelcast.plans.cleaning import clean_all, repaired_panel
-from panelcast.plans.features import HORIZON, HORIZON_START, feature_changes, features_of, model_table, scoring_table
+from panelcast.plans.features import (HORIZON, HORIZON_START, feature_changes, features_of, merchant_bucket, model_table,
+                                      scoring_table)
 from panelcast.session import checkpointed
 from panelcast.sources.feed import active_merchants, volume_panel
 from panelcast.sources.tables import read_table, replace_parts, table_exists, write_and_reload
@@ -201,11 +202,6 @@ SELECT merchant_id, period, volume, CAST(month(period) AS INTEGER) AS month, CAS
 FROM repaired WINDOW w AS (PARTITION BY merchant_id ORDER BY period)"""
 
 
-def merchant_bucket(buckets: int) -> Column:
-    """The part of a table in ``buckets`` parts that holds a merchant's rows."""
-    return F.pmod(F.xxhash64("merchant_id"), F.lit(buckets)).cast("string")
-
-
 def apply_monthly_delivery(spark: SparkSession, data_dir: str, since: dt.datetime = LATEST_DELIVERY,
                            buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Bring stored lag features up to date with the feed rows loaded from ``since`` on.

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,20 @@ from panelcast.jobs import common
 from panelcast.functions.columns import state_region
 from panelcast.jobs.features import encoded_registry_stage, model_table_before, model_table_stage, scoring_table_stage
 from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, REGION_SQL, REPAIRED_CTE
-from panelcast.operators.encoding import ENCODED_COLUMNS
+from panelcast.operators.encoding import ENCODED_COLUMNS, RegistryEncoder
 from panelcast.operators.evaluation import (align_actuals, fold_metrics as monthly_errors, forecasts_wide, in_month,
                                             mean_fold_metrics as mean_errors, month_column, naive_forecast, write_back)
 from panelcast.operators.profiling import volume_by_group
+from panelcast.operators.registry import clean_registry
 from panelcast.operators.timeseries import lag_columns
+from panelcast.plans.cleaning import audit_estimates
 from panelcast.plans.features import backtest_folds
 from panelcast.plans.forecasting import month_ends, refresh_month, run_month_loop, scoring_errors
 from panelcast.plans.importance import permutation_importance
 from panelcast.plans.learners import (LEARNERS, MLModel, TreeLearner, assemble, feature_columns, in_fixed_order, last_value_plus,
                                       learner_from_candidate, load_model)
 from panelcast.session import checkpointed
-from panelcast.sources.feed import volume_panel
+from panelcast.sources.feed import active_merchants, volume_panel
 from panelcast.sources.tables import read_table, table_exists, write_and_reload, write_table
 
 BACKTEST_MONTHS = month_ends("2020-03-31", 5)
@@ -234,6 +237,40 @@ def fit_random_forest(spark: SparkSession, data_dir: str, candidate: dict | None
         "merchant_id", "period", F.col("volume").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
 
 
+def saved_forecaster(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> tuple[MLModel, DataFrame]:
+    """The random forest of :func:`fit_random_forest` and the encoded merchants, both saved and read back.
+
+    This is all that later forecasts need, so they can be made without the training data.
+    """
+    fit_random_forest(spark, data_dir, candidate)
+    root = common.output_root(spark, "fit_random_forest", data_dir)
+    encoded = write_and_reload(encoded_registry_stage(spark, data_dir), root, "registry_features")
+    return load_model(spark, f"{root}/model"), encoded
+
+
+def forecast_new_merchants(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
+    """Monthly volume to expect of registered merchants that have none yet, beside the estimate they declared.
+
+    A random forest learns the mean volume of the merchants with volume from their registry attributes. The
+    encoders are fitted on these merchants alone, so a new merchant's forecast depends on no other new one.
+    Attribute values that only new merchants have count as rare or unknown. Model and encoders are saved.
+    """
+    root = common.output_root(spark, "forecast_new_merchants", data_dir)
+    registry, active = common.registry(spark, data_dir), active_merchants(common.feed(spark, data_dir), month_end_only=True)
+    known = checkpointed(clean_registry(registry, active))
+    new = clean_registry(registry, registry.select("merchant_id").distinct().join(active, "merchant_id", "left_anti"))
+    encoding = RegistryEncoder().fit(known)
+    encoding.save(root)
+    means = audit_estimates(common.repaired(spark, data_dir), known).select("merchant_id", "mean_volume")
+    # The merchant id only orders the rows; as a feature it would tell new merchants apart.
+    train = encoding.transform(known).join(means, "merchant_id").withColumnRenamed("merchant_id", "_merchant")
+    learner = replace(learner_from_candidate(dict(DEFAULT_CANDIDATE, **(candidate or {}))), target="mean_volume")
+    model = learner.fit(train)
+    model.save(f"{root}/model")
+    predicted = model.predict(encoding.transform(new)).select("merchant_id", "prediction")
+    return new.select("merchant_id", "volume_estimate").join(predicted, "merchant_id")
+
+
 def explain_forecasts(spark: SparkSession, data_dir: str, candidate: dict | None = None) -> DataFrame:
     """How much the July 2020 error of the random forest grows when one feature's values are dealt out at random.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.encoding import ENCODED_COLUMNS
@@ -22,6 +22,11 @@ HORIZON_START = "2020-08-31"
 HORIZON = 5
 
 
+def merchant_bucket(buckets: int) -> Column:
+    """The part of a table in ``buckets`` parts that holds a merchant's rows."""
+    return F.pmod(F.xxhash64("merchant_id"), F.lit(buckets)).cast("string")
+
+
 def model_table(panel: DataFrame, encoded: DataFrame) -> DataFrame:
     """Repaired panel rows with calendar parts, lags and merchant features (inner join)."""
     lagged = panel.select("merchant_id", "period", "volume", *calendar_parts(), *lag_ladder_exprs())
@@ -57,6 +62,21 @@ def backtest_folds(panel: DataFrame, months: Sequence[str]) -> DataFrame:
     return repaired.select("fold", "split", "merchant_id", "period", "volume", *calendar_parts(), *lag_ladder_exprs(key))
 
 
+def next_month_features(panel: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Features of the month after each merchant's latest one in ``panel`` (inner join to the merchant features).
+
+    Lags and differences are those of one more row at the end of the merchant's repaired series.
+    """
+    rows = panel.select("merchant_id", "period", "volume")
+    # Sums over a merchant's months run in the order of the months, so that equal panels give equal bits.
+    ordered = rows.repartition("merchant_id").sortWithinPartitions("merchant_id", "period")
+    history = repair_negatives(ordered).select(*rows.columns, F.lit(0).alias("is_next"))
+    following = rows.groupBy("merchant_id").agg(F.last_day(F.add_months(F.max("period"), 1)).alias("period")).select(
+        "merchant_id", "period", F.lit(None).cast("double").alias("volume"), F.lit(1).alias("is_next"))
+    lagged = volume_lag_features(history.unionByName(following), keep=["is_next"]).where(F.col("is_next") == 1)
+    return lagged.drop("is_next", "volume").join(encoded, "merchant_id")
+
+
 def features_of(panel: DataFrame, merchants: DataFrame) -> DataFrame:
     """Lag features of the given merchants' repaired ``panel`` rows."""
     return volume_lag_features(repair_negatives(panel.join(merchants, "merchant_id", "left_semi")))

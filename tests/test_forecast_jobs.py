@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import forecasting
+from panelcast.jobs.cleaning import audit_estimates_job
 from panelcast.jobs.features import model_table_stage, scoring_table_stage
+from panelcast.sources.tables import read_input
 
 SMALL = {"learner": "random_forest", "num_trees": 4, "max_depth": 4, "random_state": 3}
 
@@ -38,6 +40,25 @@ def test_horizon_has_five_finite_months(spark, sf_tiny):
     assert all(math.isfinite(v) for r in got for v in r[1:]) and len(got[0]) == 6
 
 
+def test_new_merchants_are_forecast_from_their_attributes(spark, odd_dir, tmp_path):
+    got = {r.merchant_id: r for r in forecasting.forecast_new_merchants(spark, odd_dir, SMALL).collect()}
+    registry, feed = read_input(spark, odd_dir, "merchant_registry"), read_input(spark, odd_dir, "monthly_volume")
+    reported = {r[0] for r in feed.where("volume IS NOT NULL AND period = last_day(period)").select("merchant_id").distinct().collect()}
+    registered = {r[0] for r in registry.select("merchant_id").distinct().collect()}
+    assert set(got) == registered - reported - {None} and len(got) > 1
+    low, high = audit_estimates_job(spark, odd_dir).agg(F.min("mean_volume"), F.max("mean_volume")).first()
+    assert all(low - 1e-6 <= r.prediction <= high + 1e-6 for r in got.values())
+    # One new merchant leaves and another gets values that no merchant with volume has.
+    gone, changed = sorted(got)[:2]
+    other = registry.where(F.col("merchant_id") != gone).withColumn(
+        "mcc", F.when(F.col("merchant_id") == changed, "made up for the test").otherwise(F.col("mcc")))
+    other.write.parquet(f"{tmp_path}/merchant_registry.parquet")
+    feed.write.parquet(f"{tmp_path}/monthly_volume.parquet")
+    again = {r.merchant_id: r for r in forecasting.forecast_new_merchants(spark, str(tmp_path), SMALL).collect()}
+    assert set(again) == set(got) - {gone}
+    assert all(math.isclose(r.prediction, got[m].prediction, rel_tol=1e-9) for m, r in again.items() if m != changed)
+
+
 def test_unknown_learner_stops_before_any_work(spark):
     with pytest.raises(ValueError):
         forecasting.backtest_forecasts(spark, "/no/such/folder", {"learner": "Random_Forest"})
