@@ -107,6 +107,8 @@ TERMS = r"(?i)licen[cs]|lizen[zs]|permission|permitted|redistribut|copyright|cre
 FAMILIES = ["unknown", *NOTICES]
 FEATURES = 1 << 14
 UNKNOWN_PARAGRAPHS = 2000
+# A task of the fit takes so many examples: in each of its many passes every task sends all weights' gradients.
+EXAMPLES_PER_TASK = 20_000
 LEAST_PROBABILITY = 0.4
 HIGHEST_CUTOFF = 0.9
 LEAST_LIKENESS = 0.6
@@ -181,7 +183,8 @@ def fit_classifier(docs: DataFrame, text: str = "text") -> tuple[LogisticRegress
     unconfirmed = plain.where(~_may_confirm()(pairs_of(F.col("words"))))
     rows = store(_features(excerpts.unionByName(uses).unionByName(unconfirmed)).select(
         "label", "features", (F.col("label") == 0) & (unit_hash("words") < 0.25)).toDF("label", "features", "held_out"), "examples")
-    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40).fit(rows.where("not held_out"))
+    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40).fit(
+        rows.where("not held_out").coalesce(1 + rows.count() // EXAMPLES_PER_TASK))
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
     highest = model.transform(rows.where("held_out")).agg(F.max(best)).first()[0]
     return model, max(LEAST_PROBABILITY, min(highest or 0.0, HIGHEST_CUTOFF))
