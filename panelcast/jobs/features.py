@@ -17,11 +17,11 @@ from panelcast.operators.encoding import RegistryEncoder, RegistryEncoding
 from panelcast.operators.repair import repair_negatives
 from panelcast.operators.timeseries import future_rows, volume_lag_features
 from panelcast.plans.cleaning import clean_all, repaired_panel
-from panelcast.plans.features import (HORIZON, HORIZON_START, feature_changes, features_of, merchant_bucket, model_table,
-                                      scoring_table)
+from panelcast.plans.features import (HORIZON, HORIZON_START, lag_features_by_part, merchant_bucket, model_table, scoring_table,
+                                      volume_changes)
 from panelcast.session import checkpointed
 from panelcast.sources.feed import active_merchants, volume_panel
-from panelcast.sources.tables import read_table, replace_parts, table_exists, write_and_reload
+from panelcast.sources.tables import PART, read_table, replace_parts, table_exists, write_and_reload
 
 FEATURE_BUCKETS = 16
 LATEST_DELIVERY = dt.datetime(2020, 8, 1, tzinfo=dt.timezone.utc)
@@ -213,20 +213,25 @@ def apply_monthly_delivery(spark: SparkSession, data_dir: str, since: dt.datetim
     root = common.output_root(spark, "monthly_delivery", data_dir)
     feed = common.feed(spark, data_dir)
     is_new = F.col("loaded_at") >= F.lit(since)
-    earlier = volume_lag_features(repaired_panel(feed.where(~is_new)))
-    replace_parts(earlier, root, f"lag_features_{buckets}", merchant_bucket(buckets))
+    earlier = lag_features_by_part(repaired_panel(feed.where(~is_new)), PART, buckets)
+    replace_parts(earlier, root, f"lag_features_{buckets}", F.col(PART), gathered=True)
     return update_lag_features(feed, active_merchants(feed.where(is_new)), root, buckets)
 
 
 def update_lag_features(feed: DataFrame, delivered: DataFrame, root: str, buckets: int = FEATURE_BUCKETS) -> DataFrame:
-    """Recompute the ``delivered`` merchants' stored lag features from ``feed``; returns what changed."""
+    """Recompute the ``delivered`` merchants' stored lag features from ``feed``; returns what changed.
+
+    All lags follow from the repaired volumes. So only these are joined and shuffled, also for the merchants that
+    keep theirs, and the lags are computed last.
+    """
     spark, name = feed.sparkSession, f"lag_features_{buckets}"
-    fresh = write_and_reload(features_of(volume_panel(feed), delivered), root, "delivered_features")
+    repaired = repair_negatives(volume_panel(feed).join(delivered, "merchant_id", "left_semi")).drop("repaired")
+    fresh = write_and_reload(repaired, root, "delivered_volumes")
     touched = [r[0] for r in fresh.select(merchant_bucket(buckets)).distinct().collect()]
     before = read_table(spark, root, name, fresh.schema, parts=touched)
     others = before.join(fresh.select("merchant_id").distinct(), "merchant_id", "left_anti")
-    replace_parts(others.unionByName(fresh), root, name, merchant_bucket(buckets))
-    return feature_changes(before, fresh)
+    replace_parts(lag_features_by_part(others.unionByName(fresh), PART, buckets), root, name, F.col(PART), gathered=True)
+    return volume_changes(before, fresh)
 
 
 def future_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.encoding import ENCODED_COLUMNS
@@ -77,20 +77,44 @@ def next_month_features(panel: DataFrame, encoded: DataFrame) -> DataFrame:
     return lagged.drop("is_next", "volume").join(encoded, "merchant_id")
 
 
-def features_of(panel: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Lag features of the given merchants' repaired ``panel`` rows."""
-    return volume_lag_features(repair_negatives(panel.join(merchants, "merchant_id", "left_semi")))
+def lag_features_by_part(volumes: DataFrame, part: str, buckets: int) -> DataFrame:
+    """Lag features of a repaired panel with the merchant's bucket as column ``part``.
+
+    Rows are put in the order of their buckets while they are narrow, so they can be written by bucket as they lie.
+    """
+    rows = volumes.select(merchant_bucket(buckets).cast("int").alias(part), "merchant_id", "period", "volume")
+    return rows.select("*", *calendar_parts(), *lag_ladder_exprs([part, "merchant_id"]))
+
+
+def both_sides(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of two tables, with ``_side`` 0 or 1."""
+    return before.select(*columns, F.lit(0).alias("_side")).unionByName(after.select(*columns, F.lit(1).alias("_side")))
+
+
+def volume_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """:func:`feature_changes` between the lag features of two repaired panels.
+
+    Only volumes are shuffled; the lags of both panels are computed where a merchant's months meet.
+    """
+    # A fixed number of partitions is not coalesced, so tasks stay small once the rows have their lags.
+    partitions = int(before.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = both_sides(before, after, ["merchant_id", "period", "volume"]).repartition(partitions, "merchant_id")
+    return _changes(rows.select("*", *lag_ladder_exprs(["merchant_id", "_side"])))
 
 
 def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Rows of ``after`` that ``before`` lacks (``added``) or holds with another volume, lag or difference."""
+    return _changes(both_sides(before, after, ["merchant_id", "period", "volume", *lag_columns()]), tolerance)
+
+
+def _changes(rows: DataFrame, tolerance: float = 0.001) -> DataFrame:
     values = ["volume", *lag_columns()]
-    old = before.select("merchant_id", "period", F.struct(*values).alias("_old"))
+    same_month = Window.partitionBy("merchant_id", "period").orderBy("_side")
+    joined = rows.withColumn("_old", F.lag(F.struct(*values)).over(same_month)).where(F.col("_side") == 1)
     differs = F.lit(False)
     for c in values:
         was, now = F.col(f"_old.{c}"), F.col(c)
         differs = differs | (was.isNull() != now.isNull()) | F.coalesce(F.abs(was - now) > tolerance, F.lit(False))
     change = F.when(F.col("_old").isNull(), "added").when(differs, "changed")
-    joined = after.join(old, ["merchant_id", "period"], "left").withColumn("change", change)
-    return joined.where(F.col("change").isNotNull()).select(
+    return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(
         "merchant_id", "period", "change", F.col("_old.volume").alias("old_volume"), *values)

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from panelcast.jobs import cleaning, features, forecasting
-from panelcast.plans.features import backtest_folds, feature_changes
+from panelcast.plans.features import backtest_folds, feature_changes, lag_features_by_part, volume_changes
 from panelcast.session import checkpoint_base
 from panelcast.sources.tables import current_version_path, read_input, read_table, replace_parts, stored_parts, write_csv
 from tests.compare import assert_same
@@ -93,3 +93,14 @@ def test_an_update_writes_only_buckets_with_delivered_merchants(spark, sf_tiny):
     assert changes.where("change = 'added'").count() == 1
     stored = read_table(spark, root, "lag_features_16")
     assert stored.count() == whole.where("period < '2020-07-01'").count() + 1
+
+
+def test_lag_features_are_shuffled_as_volumes_only(spark):
+    rows = [(m, dt.date(2020, k, 28), float(10 * m + k)) for m in range(1, 6) for k in range(1, 5)]
+    after = spark.createDataFrame(rows, "merchant_id long, period date, volume double")
+    before = after.where("period < '2020-04-01'")
+    for table in (lag_features_by_part(after, "part", 4), volume_changes(before, after)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "lag_1" not in plan[plan.index("Exchange"):]
+    assert {(r.merchant_id, r.change, r.lag_1) for r in volume_changes(before, after).collect()} == {
+        (m, "added", 10.0 * m + 3) for m in range(1, 6)}

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from panelcast.session import checkpoint_base
 from panelcast.jobs.upkeep import expire_old_versions
 from panelcast.sources import tables
-from panelcast.sources.tables import expire_versions, read_csv_typed, read_table, replace_parts, write_table
+from panelcast.sources.tables import expire_versions, read_csv_typed, read_table, replace_parts, write_and_reload, write_table
 
 # Made-up registry-like rows: accents, decomposed Unicode, spaces, a long value and nulls.
 ROWS = [
@@ -113,3 +113,12 @@ def test_parts_are_replaced_on_their_own(spark):
     assert first.count() == 2 and sorted(r.v for r in read_table(spark, root, "t").collect()) == [1, 2, 4, 5, 6]
     with pytest.raises(Exception):
         old.collect()
+
+
+def test_few_partitions_are_written_without_a_shuffle(spark):
+    root = f"{checkpoint_base(spark)}/few-{uuid.uuid4().hex}"
+    df = spark.range(0, 100, 1, 2).select("id", (F.col("id") % 3).cast("int").alias("k"))
+    back = write_and_reload(df, root, "t", partition_by=["k"], open_files=3)
+    assert sorted(back.collect()) == sorted(df.collect())
+    # Each of the two tasks keeps its rows: a file for each value.
+    assert len(back.inputFiles()) == 6
