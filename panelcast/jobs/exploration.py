@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +16,15 @@ from panelcast.jobs.features import model_table_stage
 from panelcast.operators.encoding import LABEL_COLUMNS
 from panelcast.operators.evaluation import in_month
 from panelcast.operators.joins import join_small
-from panelcast.operators.stats import exact_percentiles, ordered_bits
+from panelcast.operators.stats import exact_percentiles
 from panelcast.plans.forecasting import month_ends
+from panelcast.session import checkpointed
 from panelcast.sources.feed import volume_panel
 
-# Values whose ordered bits agree down to here share a block when they are ranked.
+# Values whose bits agree down to here share a block when they are counted.
 BLOCK_SHIFT = 44
+MAGNITUDE = 0x7FFF_FFFF_FFFF_FFFF
+COUNTED_ROWS = 200_000
 RANGE = (0.025, 0.975)
 
 
@@ -68,27 +72,74 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(table, [c for c in table.columns if c not in ("merchant_id", "period", *LABEL_COLUMNS)])
 
 
+def counts_by_place(rows: DataFrame, columns: list[str], is_current: str, blocks: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """How many current and other rows each column has at each place: in a block of neighbouring values, or, within the
+    given ``blocks``, at a single value.
+
+    Places are ordered like the values (NaN comes last); nulls have place null. Tasks count before rows are shuffled.
+    """
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held, size = [*held, batch], size + batch.num_rows
+            if held and (batch is None or size >= COUNTED_ROWS):
+                part, held, size = pa.Table.from_batches(held), [], 0
+                now = part[is_current].to_numpy().astype(bool)
+                for c in columns:
+                    known = part[c].is_valid().to_numpy()
+                    x = part[c].to_numpy()[known] + 0.0  # both zeros are one value
+                    bits = np.where(np.isnan(x), np.nan, x).view(np.int64)
+                    place, side = np.where(bits < 0, -(bits & MAGNITUDE), bits), now[known]
+                    if blocks is None:
+                        place = place >> BLOCK_SHIFT
+                        nulls = now[~known]
+                        yield pa.RecordBatch.from_arrays([pa.array([c]), pa.array([None], pa.int64()), pa.array([int((~nulls).sum())]),
+                                                          pa.array([int(nulls.sum())])], names)
+                    else:
+                        inside = np.isin(place >> BLOCK_SHIFT, blocks.get(c, []))
+                        place, side = place[inside], side[inside]
+                    places, at = np.unique(place, return_inverse=True)
+                    current = np.bincount(at[side], minlength=len(places))
+                    yield pa.RecordBatch.from_arrays([pa.array([c] * len(places), pa.string()), pa.array(places), pa.array(
+                        np.bincount(at, minlength=len(places)) - current), pa.array(current)], names)
+
+    names = ["feature", "place", "train", "current"]
+    partial = rows.select(is_current, *[F.col(c).cast("double") for c in columns]).mapInArrow(
+        counts, "feature string, place long, train long, current long")
+    return partial.groupBy("feature", "place").agg(F.sum("train").alias("train"), F.sum("current").alias("current"))
+
+
 def distribution_shift(rows: DataFrame, columns: list[str], is_current: str = "is_current") -> DataFrame:
     """How far each column's distribution in the current rows is from that in the others.
 
-    ``distance`` is the largest difference of the two cumulative shares at any value (Kolmogorov-Smirnov). Values
-    are ranked in blocks by their ordered bits, so no task sorts a whole column.
+    ``distance`` is the largest difference of the two cumulative shares at any value (Kolmogorov-Smirnov). Rows are
+    first counted in blocks of neighbouring values. The differences at the ends of a block limit those inside it, so
+    only blocks that may hold a larger one than all ends are looked at value by value.
     """
-    pair = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in columns]))
-    long = rows.select(F.col(is_current).alias("now"), pair.alias("p")).select("now", "p.*")
-    cells = long.groupBy("feature", "x").agg(F.count_if("now").alias("current"), F.count_if(~F.col("now")).alias("train"))
-    known = F.col("x").isNotNull()
-    sizes = cells.groupBy("feature").agg(*[F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(f"n_{c}") for c in ("train", "current")],
-                                         *[F.coalesce(F.sum(F.when(~known, F.col(c))), F.lit(0)).alias(f"nulls_{c}") for c in ("train", "current")])
-    placed = cells.where(known).withColumn("block", F.shiftright(ordered_bits(F.col("x")), BLOCK_SHIFT))
-    earlier = Window.partitionBy("feature").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = placed.groupBy("feature", "block").agg(F.sum("train").alias("t"), F.sum("current").alias("c")).select(
-        "feature", "block", *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in ("t", "c")])
-    upto = Window.partitionBy("feature", "block").orderBy("x")
-    at = placed.join(blocks, ["feature", "block"]).select(
-        "feature", (F.col("t_before") + F.sum("train").over(upto)).alias("t"), (F.col("c_before") + F.sum("current").over(upto)).alias("c"))
-    gap = F.abs(F.try_divide(F.col("t"), F.col("n_train")) - F.try_divide(F.col("c"), F.col("n_current")))
-    far = join_small(at, sizes.select("feature", "n_train", "n_current"), "feature").groupBy("feature").agg(F.max(gap).alias("distance"))
+    counts = checkpointed(counts_by_place(rows, columns, is_current))
+    known = F.col("place").isNotNull()
+    sizes = counts.groupBy("feature").agg(*[F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(f"n_{c}") for c in ("train", "current")],
+                                          *[F.coalesce(F.sum(F.when(~known, F.col(c))), F.lit(0)).alias(f"nulls_{c}") for c in ("train", "current")])
+    share = lambda side, n: F.try_divide(n, F.col(f"n_{side}"))
+    upto = Window.partitionBy("feature").orderBy("place")
+    t, c = F.sum("train").over(upto), F.sum("current").over(upto)
+    ends = checkpointed(counts.where(known).join(sizes, "feature").select(
+        "feature", F.col("place").alias("block"), "n_train", "n_current", (t - F.col("train")).alias("t_before"),
+        (c - F.col("current")).alias("c_before"), F.abs(share("train", t) - share("current", c)).alias("gap"),
+        F.greatest(share("train", t) - share("current", c - F.col("current")), share("current", c) - share("train", t - F.col("train"))).alias("limit")))
+    largest = ends.groupBy("feature").agg(F.max("gap").alias("largest"))
+    unclear = ends.join(largest, "feature").where(F.col("limit") > F.col("largest")).drop("gap", "limit", "largest")
+    # Blocks are as wide as a small share of their values, so a column has few, whatever the number of rows.
+    blocks = {r["feature"]: np.array(r["blocks"]) for r in unclear.groupBy("feature").agg(F.collect_list("block").alias("blocks")).collect()}
+    cells = counts_by_place(rows, list(blocks), is_current, blocks).withColumn("block", F.shiftright("place", BLOCK_SHIFT)) if blocks else None
+    gaps = ends.select("feature", "gap")
+    if cells is not None:
+        inside = Window.partitionBy("feature", "block").orderBy("place")
+        at = lambda side, before: share(side, F.col(before) + F.sum(side).over(inside))
+        gaps = gaps.unionByName(cells.join(F.broadcast(unclear), ["feature", "block"]).select(
+            "feature", F.abs(at("train", "t_before") - at("current", "c_before")).alias("gap")))
+    far = gaps.groupBy("feature").agg(F.max("gap").alias("distance"))
     nulls = lambda side: F.try_divide(F.col(f"nulls_{side}"), F.col(f"nulls_{side}") + F.col(f"n_{side}")).alias(f"null_share_{side}")
     return sizes.join(far, "feature", "left").select("feature", "n_train", "n_current", nulls("train"), nulls("current"), "distance")
 

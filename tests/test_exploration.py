@@ -52,6 +52,21 @@ def test_shift_is_the_largest_gap(spark, rows):
             assert r.distance == pytest.approx(np.abs(share(old) - share(new)).max(), abs=1e-12)
 
 
+def test_shift_inside_one_block_of_close_values(spark):
+    """The largest gap lies between values that are counted together at first."""
+    close = [1000 + i / 1000 for i in range(8)]
+    pairs = [(x, i >= 4) for i, x in enumerate(close)] + [(5.0, False), (5.0, True), (-0.0, False), (0.0, True), (None, True), (float("nan"), False)]
+    got = exploration.distribution_shift(spark.createDataFrame(pairs, "x double, is_current boolean"), ["x"]).first()
+    assert (got.n_train, got.n_current, got.null_share_train) == (7, 6, 0.0)
+    assert got.distance == pytest.approx(6 / 7 - 2 / 6)
+
+
+def test_shift_shuffles_counts_instead_of_rows(spark):
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("1000 + id / 50000 AS x", "id % 5 = 0 AS is_current")
+    partial = exploration.counts_by_place(rows, ["x"], "is_current")
+    assert partial.count() <= 2 and partial.agg({"train": "sum"}).first()[0] == 40_000
+
+
 def test_ranges_follow_past_misses(spark):
     feb, mar, jul = dt.date(2020, 2, 29), dt.date(2020, 3, 31), dt.date(2020, 7, 31)
     panel = [(m, feb, 10.0) for m in (1, 2, 3)] + [(1, mar, 5.0), (2, mar, 10.0), (3, mar, 20.0), (1, jul, 100.0), (4, mar, -1.0)]
