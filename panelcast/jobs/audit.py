@@ -10,6 +10,7 @@ from panelcast.jobs.sql_views import CLEAN_REGISTRY_CTE, PANEL_CTE
 from panelcast.operators import registry as reg_ops
 from panelcast.operators.stats import exact_percentiles, mean_interval, safe_correlation
 from panelcast.plans.cleaning import audit_estimates, merchant_volume_stats
+from panelcast.session import checkpointed
 from panelcast.sources.feed import active_merchants
 
 
@@ -96,8 +97,10 @@ def underestimated_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per size band: merchants, estimates inside the interval, underestimates, median gap."""
-    clean = common.clean(spark, data_dir)
-    a = audit_estimates(common.repaired(spark, data_dir), clean).join(clean.select("merchant_id", "size_band"), "merchant_id")
+    clean = checkpointed(common.clean(spark, data_dir).select("merchant_id", "volume_estimate", "size_band"))
+    audit = audit_estimates(common.repaired(spark, data_dir), clean).join(clean.select("merchant_id", "size_band"), "merchant_id")
+    # The median takes several passes, which shall not read the feed again.
+    a = checkpointed(audit.select("size_band", "diff", "estimate_in_ci"))
     summary = a.groupBy("size_band").agg(
         F.count(F.lit(1)).alias("n_merchants"), F.sum("estimate_in_ci").cast("long").alias("n_in_ci"),
         F.count_if(F.col("diff") < 0).alias("n_under"),

@@ -205,3 +205,7 @@ def test_write_stage_tables(spark, data):
     jobs = {"volume_clean": cleaning.repair_negative_volumes, "registry_clean": cleaning.clean_registry, "estimate_audit": cleaning.audit_estimates_job}
     got = {r.table_name: r.row_count for r in cleaning.write_stage_tables(spark, data).collect()}
     assert got == {name: job(spark, data).count() for name, job in jobs.items()}
+
+
+def test_audit_summary_reads_the_feed_before_its_passes(spark, data):
+    assert audit.estimate_audit_summary(spark, data).inputFiles() == []
