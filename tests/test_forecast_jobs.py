@@ -2,14 +2,16 @@
 
 import datetime as dt
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import forecasting
 from panelcast.jobs.cleaning import audit_estimates_job
-from panelcast.jobs.features import model_table_stage, scoring_table_stage
-from panelcast.sources.tables import read_input
+from panelcast.jobs.common import output_root
+from panelcast.jobs.features import build_model_table, model_table_stage, scoring_table_stage
+from panelcast.sources.tables import read_input, table_exists
 
 SMALL = {"learner": "random_forest", "num_trees": 4, "max_depth": 4, "random_state": 3}
 
@@ -62,3 +64,14 @@ def test_new_merchants_are_forecast_from_their_attributes(spark, odd_dir, tmp_pa
 def test_unknown_learner_stops_before_any_work(spark):
     with pytest.raises(ValueError):
         forecasting.backtest_forecasts(spark, "/no/such/folder", {"learner": "Random_Forest"})
+
+
+def test_readers_of_a_few_columns_write_no_lags(spark, sf_tiny, tmp_path):
+    data = shutil.copytree(sf_tiny, tmp_path / "data", copy_function=shutil.copyfile)
+    assert forecasting.fold_metrics(spark, str(data)).count() == 5
+    assert not table_exists(spark, output_root(spark, "features", str(data)), "model_table")
+    # The delay's transform is fitted anew, so its last bits may differ.
+    computed = model_table_stage(spark, str(data)).drop("activation_delay")
+    written = build_model_table(spark, str(data)).drop("activation_delay")
+    assert computed.columns == written.columns
+    assert computed.exceptAll(written).isEmpty() and written.exceptAll(computed).isEmpty()
