@@ -18,6 +18,10 @@ def test_lag_ladder_uses_one_exchange(spark, sf_tiny):
     assert "Window" in window_part
 
 
+def test_panel_shuffles_the_feed_once(spark, sf_tiny):
+    assert physical(common.panel(spark, sf_tiny)).count("Exchange") == 1
+
+
 def test_no_python_evaluation_in_panel_pipelines(spark, sf_tiny):
     for df in [common.repaired(spark, sf_tiny), common.clean(spark, sf_tiny), features.volume_lag_features_job(spark, sf_tiny)]:
         plan = physical(df)
