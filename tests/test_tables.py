@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,3 +123,12 @@ def test_few_partitions_are_written_without_a_shuffle(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     # Each of the two tasks keeps its rows: a file for each value.
     assert len(back.inputFiles()) == 6
+
+
+def test_stored_timestamps_have_ranges_that_readers_can_use(spark):
+    root = f"{checkpoint_base(spark)}/tables-test-{uuid.uuid4().hex}"
+    df = spark.createDataFrame([(1, dt.datetime(2020, 2, 3, 4, 5, 6, 789))], "id long, at timestamp").coalesce(1)
+    folder = write_table(df, root, "times")
+    [name] = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert pq.ParquetFile(f"{folder}/{name}").metadata.row_group(0).column(1).physical_type == "INT64"
+    assert read_table(spark, root, "times").collect() == df.collect()
