@@ -23,11 +23,10 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 def draw_with_replacement(pool: DataFrame, value: str, draws: int, seed: int, tiebreak: list[str] | None = None) -> DataFrame:
     """``draws`` independent uniform picks of a pool row (with replacement): draw, value.
 
-    Each draw takes the pool row with the smallest seeded hash of (draw, row); rows are
-    replicated once per draw and reduced map-side with ``min_by``, so no task holds the pool.
+    Each draw takes the pool row with the smallest seeded hash of (draw, row). All draws are reduced together
+    in one pass, so rows are neither copied nor sorted and no task holds the pool.
     """
-    cols = [value] + list(tiebreak or [])
-    per_draw = pool.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
-    h = F.xxhash64(F.lit(int(seed)), F.col("draw"), *[F.col(c) for c in cols])
-    order = F.struct(h.alias("h"), *[F.col(c) for c in cols])
-    return per_draw.groupBy("draw").agg(F.min_by(F.col(value), order).alias(value)).select(F.col("draw").cast("int"), value)
+    cols = [F.col(c) for c in [value, *(tiebreak or [])]]
+    least = [F.min_by(F.col(value), F.struct(F.xxhash64(F.lit(int(seed)), F.lit(i), *cols).alias("h"), *cols)) for i in range(1, draws + 1)]
+    drawn = pool.agg(F.count("*").alias("n"), F.array(*least).alias("drawn")).where("n > 0")
+    return drawn.select(F.posexplode("drawn").alias("i", value)).select((F.col("i") + 1).alias("draw"), value)

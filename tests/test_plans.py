@@ -2,7 +2,7 @@
 
 import re
 
-from panelcast.jobs import common, features
+from panelcast.jobs import common, features, feed
 from panelcast.operators.timeseries import volume_lag_features
 
 
@@ -22,6 +22,10 @@ def test_panel_shuffles_the_feed_once(spark, sf_tiny):
     assert physical(common.panel(spark, sf_tiny)).count("Exchange") == 1
 
 
+def test_draws_do_not_sort_the_pool(spark, sf_tiny):
+    assert "Sort [" not in physical(feed.draw_merchants_with_replacement(spark, sf_tiny))
+
+
 def test_no_python_evaluation_in_panel_pipelines(spark, sf_tiny):
     for df in [common.repaired(spark, sf_tiny), common.clean(spark, sf_tiny), features.volume_lag_features_job(spark, sf_tiny)]:
         plan = physical(df)
