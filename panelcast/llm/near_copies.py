@@ -132,13 +132,32 @@ def _estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
     return pd.Series(estimate_similarity(unpack(a), unpack(b), size_a.to_numpy(float), size_b.to_numpy(float)))
 
 
+def _facing_tiles(members: DataFrame) -> DataFrame:
+    """``members`` of buckets (``bucket``, ``class_id``, ``root``, ``size``) dealt into tiles, once for each pair of tiles
+    ``i`` <= ``j`` in which they meet others.
+
+    A tile holds about ``TILE`` members, fewer if their texts are long. The largest component of a bucket has tiles
+    of its own, the last ones. They meet only the tiles of the rest, never each other, so a large group of copies is
+    repeated by the number of strangers in its bucket and not by its own size.
+    """
+    roots = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
+    sides = roots.groupBy("bucket").agg(F.max(F.struct("n", "root", "shingles")).alias("main"), F.sum("n").alias("n"),
+                                        F.sum("shingles").alias("shingles")).where("n > main.n")
+    tiles = lambda n, shingles: F.ceil(F.greatest(n / TILE, shingles / TILE_SHINGLES)).cast("int")
+    sides = sides.select("bucket", F.col("main.root").alias("main"), tiles(F.col("main.n"), F.col("main.shingles")).alias("main_tiles"),
+                         tiles(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("tiles"))
+    is_main, place = F.col("root") == F.col("main"), F.xxhash64("class_id")
+    tile = F.when(is_main, F.col("tiles") + F.pmod(place, "main_tiles")).otherwise(F.pmod(place, "tiles")).cast("int")
+    met = F.sequence(F.lit(0), F.col("tiles") - 1 + F.when(is_main, 0).otherwise(F.col("main_tiles")))
+    return (members.join(sides, "bucket").select(*members.columns, tile.alias("tile"), F.explode(met).alias("other"))
+            .select(*members.columns, "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")))
+
+
 def _link_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join the components of large buckets.
 
-    A bucket is dealt into tiles of about ``TILE`` members, fewer if their texts are long, and every two
-    tiles meet in a group of their own, with their texts. A group returns only links that join two parts, fewer than it has members, so
-    neither the rows made nor the members gathered in one task follow the square of the bucket. Members
-    that also share an earlier band were compared there.
+    Every two tiles that can hold such links meet in a group of their own, with their texts. A group returns only
+    links that join two parts, fewer than it has members. Members that also share an earlier band were compared there.
     """
     def link(group: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(len(group), BANDS, BAND_REGISTERS)
@@ -169,10 +188,7 @@ def _link_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, words:
                         found.append((own[k], own[m]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    tiles = F.ceil(F.greatest(F.col("n") / TILE, F.col("shingles") / TILE_SHINGLES)).cast("int")
-    dealt = members.withColumn("tile", F.pmod(F.xxhash64("class_id"), tiles).cast("int"))
-    met = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-           .select("bucket", "band", "class_id", "root", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    met = (_facing_tiles(members.select("bucket", "band", "class_id", "root", "size"))
            .join(classes.select("class_id", "registers"), "class_id").join(texts.select("class_id", "text"), "class_id"))
     return met.groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long")
 
@@ -240,8 +256,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     members = classes.select("class_id", "size", F.posexplode(slices).alias("band", "bucket"))
     leaders = (members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("class_id", "bucket"), F.col("class_id").alias("leader"))).alias("first"),
-        F.count("*").alias("n"), F.sum("size").alias("shingles")).where("n > 1").select("bucket", "n", "shingles", "first.leader"))
-    buckets = store(members.drop("size").join(leaders, "bucket"), "buckets")
+        F.count("*").alias("n")).where("n > 1").select("bucket", "n", "first.leader"))
+    buckets = store(members.join(leaders, "bucket"), "buckets")
     # The text of each class that shares a bucket, from its first document.
     shared = store(classes.select("id", "class_id").join(buckets.select("class_id").distinct(), "class_id"), "shared")
     texts = store(join_small(docs, shared, "id", materialize=False), "texts")
@@ -274,7 +290,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     # Buckets of three and more that still hold several components: compare across these, not within.
     parts = (buckets.where("n > 2").join(roots, F.col("class_id") == F.col("node"), "left")
-             .select("bucket", "band", "n", "shingles", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
+             .select("bucket", "band", "n", "size", "class_id", "leader", F.coalesce("root", "class_id").alias("root")))
     mixed = parts.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     parts = store(parts.join(mixed.select("bucket"), "bucket"), "parts")
     followers = parts.where("class_id <> leader")

@@ -92,6 +92,18 @@ def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     assert got == brute_force(rows, 4, 80)
 
 
+def test_a_large_group_of_copies_does_not_meet_itself(spark, monkeypatch):
+    monkeypatch.setattr(nc, "TILE", 10)
+    rows = [(1, i, 0 if i < 1000 else i, 50) for i in range(1006)] + [(2, i, 0, 50) for i in range(100)]
+    met = nc._facing_tiles(spark.createDataFrame(rows, "bucket long, class_id long, root long, size long")).collect()
+    assert len(met) < 2000  # over 100,000 if every tile met every other
+    groups = {}
+    for r in met:
+        groups.setdefault((r.bucket, r.i, r.j), set()).add(r.class_id)
+    together = {(a, b) for group in groups.values() for a in group if a >= 1000 for b in group if a != b}
+    assert together == {(a, b) for a in range(1000, 1006) for b in range(1006) if a != b}
+
+
 def test_null_ids_leave_large_ids_alone(spark):
     big = 2**53 + 1
     docs = spark.createDataFrame([(big, "a b c"), (None, "x y z"), (big + 1, None)], "doc_id long, text string").coalesce(1)
